@@ -61,6 +61,16 @@ def merge_into_mart(wh: Warehouse, new_rows: DataFrame, days: Iterable[dt.date |
     return new_days
 
 
+def merge_rows(wh: Warehouse, rows: DataFrame, mode: str = "upsert") -> set[dt.date]:
+    """Merge a set of mart rows into the mart on (date_update, currency_from), for the days they hold.
+
+    Refuses rows with a repeated key or a missing measure before writing;
+    only the touched days are rewritten.
+    """
+    days = [r[0] for r in rows.select("date_update").distinct().collect() if r[0] is not None]
+    return merge_into_mart(wh, rows, days, mode)
+
+
 def refresh_mart(
     wh: Warehouse,
     days: Iterable[dt.date | str],
