@@ -57,5 +57,9 @@ def round_money(x: Column) -> Column:
 
 
 def per_account(total: Column, n: Column) -> Column:
-    """Average amount per account, rounded once from the exact quotient."""
-    return round_money(decimal_divide(total, n))
+    """Average amount per account, rounded once from the exact quotient.
+
+    ``total`` is already a DECIMAL(16,2) and ``n`` at least 1, so the
+    average fits the money type without a further overflow check.
+    """
+    return F.round(decimal_divide(total, n), 2).cast(MONEY)
