@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fxmart.functions.dates import as_date
 from fxmart.operators.merge import merge_upsert
 from fxmart.operators.metrics import global_metrics
-from fxmart.operators.quality import assert_not_null, check_primary_key
+from fxmart.operators.quality import KeyViolation, NotNullViolation, any_null
 from fxmart.plans.warehouse import Warehouse
 from fxmart.schemas import BASE_CURRENCY, MART, RATES, TRANSACTIONS
 
@@ -35,6 +35,25 @@ def staged_inputs(wh: Warehouse, days: list[dt.date]) -> tuple[DataFrame, DataFr
     return tx, rates
 
 
+def check_mart_rows(rows: DataFrame) -> set[dt.date]:
+    """Refuse mart rows with a missing value or a repeated key; return the days they hold.
+
+    One aggregate per day answers all three questions; a row per day reaches
+    the driver.
+    """
+    summary = rows.groupBy("date_update").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("currency_from").alias("keys"),
+        F.max(any_null(MART.not_null).cast("int")).alias("bad"),
+    ).collect()
+    for r in summary:
+        if r["bad"]:
+            raise NotNullViolation(f"mart rows of {r['date_update']} break a not-null rule")
+        if r["n"] != r["keys"]:
+            raise KeyViolation(f"mart rows of {r['date_update']} repeat a (date_update, currency_from) key")
+    return {r["date_update"] for r in summary}
+
+
 def merge_into_mart(wh: Warehouse, new_rows: DataFrame, days: Iterable[dt.date | str], mode: str = "upsert") -> set[dt.date]:
     """Merge computed mart rows of ``days`` into the mart; returns the days rewritten.
 
@@ -44,9 +63,7 @@ def merge_into_mart(wh: Warehouse, new_rows: DataFrame, days: Iterable[dt.date |
     if mode not in ("upsert", "replace"):
         raise ValueError("mode must be 'upsert' or 'replace'")
     new_rows = new_rows.select(*MART.columns).checkpoint()
-    assert_not_null(new_rows, MART)
-    check_primary_key(new_rows, MART.key, enforce=True)
-    new_days = {r[0] for r in new_rows.select("date_update").distinct().collect()}
+    new_days = check_mart_rows(new_rows)
     stray = new_days - set(days)
     if stray:
         raise ValueError(f"mart rows outside the refreshed days: {sorted(stray)[:5]}")

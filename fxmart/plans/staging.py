@@ -136,6 +136,23 @@ def rate_key_conflicts(valid_rates: DataFrame) -> DataFrame:
     )
 
 
+def _rate_day_summary(classified: DataFrame) -> tuple[dict[dt.date, str], set[dt.date], set[dt.date]]:
+    """Refused days, days with staged rates and days with rejects, from one per-day aggregate.
+
+    A day is refused when its valid rows outnumber their distinct rate keys.
+    """
+    valid = F.col("reason").isNull()
+    rows = classified.groupBy("day").agg(
+        F.count(F.when(valid, 1)).alias("n_valid"),
+        F.count_distinct(*[F.when(valid, F.col(k)) for k in RATES.key]).alias("n_keys"),
+        F.count(F.when(~valid, 1)).alias("n_rejected"),
+    ).collect()
+    refused = {r["day"]: "repeated rate key" for r in rows if r["n_valid"] != r["n_keys"]}
+    staged = {r["day"] for r in rows if r["n_valid"] > 0}
+    rejected = {r["day"] for r in rows if r["n_rejected"] > 0}
+    return refused, staged, rejected
+
+
 def plan_rate_load(source: DataFrame, days: Iterable[dt.date | str]) -> LoadPlan:
     """Plan the staging of source rates for ``days``.
 
@@ -149,11 +166,10 @@ def plan_rate_load(source: DataFrame, days: Iterable[dt.date | str]) -> LoadPlan
         empty = source.limit(0)
         return LoadPlan(RATES_SOURCE, [], empty, empty, set(), set())
     classified = classify_rates(_restrict(source, "date_update", days)).checkpoint()
-    valid = classified.where(F.col("reason").isNull())
-    refused = {r["day"]: "repeated rate key" for r in rate_key_conflicts(valid).select("day").distinct().collect()}
+    refused, staged_days, reject_days = _rate_day_summary(classified)
     ok_days = [d for d in days if d not in refused]
     kept = classified.where(F.col("day").isin(ok_days)) if refused else classified
-    staged_days, reject_days = _day_counts(kept, "day", F.col("reason").isNull())
+    staged_days, reject_days = staged_days - set(refused), reject_days - set(refused)
     staged = kept.where(F.col("reason").isNull()).select(*RATES.columns, "day")
     raw = kept.where(F.col("reason").isNotNull()).withColumn("currency_with_div", F.col("raw_rate"))
     rejects = _reject_rows(raw, format_line(RATE_LINES), RATES_SOURCE)

@@ -144,9 +144,31 @@ class Warehouse:
 
     # -- writes ------------------------------------------------------------
 
-    def _insert(self, spec: TableSpec, df: DataFrame) -> None:
+    def _layout(self, spec: TableSpec, df: DataFrame, n_partitions: int | None) -> DataFrame:
+        """Rows arranged for a partitioned write.
+
+        A write that spans several partitions is rebalanced on the partition
+        columns: adaptive execution cuts each day into tasks of the advisory
+        size (a large day is split, small days are combined), so a backfill
+        makes neither one huge task per day nor a small file per task and day.
+        A single-partition write keeps its upstream partitioning, which
+        adaptive execution has already sized.  Within a day, files are sorted
+        by the table's timestamp so their min/max statistics serve time-range
+        reads.
+        """
+        rows = df.select(*self.stored_columns(spec))
+        if n_partitions is None or n_partitions > 1:
+            rows = rows.hint("rebalance", *spec.partition)
+        order = list(spec.partition) + ([spec.ts_col] if spec.ts_col else [])
+        return rows.sortWithinPartitions(*order)
+
+    def _insert(self, spec: TableSpec, df: DataFrame, overwrite: bool = True, n_partitions: int | None = None) -> None:
         with dynamic_overwrite(self.spark):
-            df.select(*self.stored_columns(spec)).write.insertInto(self.qualified(spec), overwrite=True)
+            self._layout(spec, df, n_partitions).write.insertInto(self.qualified(spec), overwrite=overwrite)
+
+    def append(self, spec: TableSpec, df: DataFrame, n_partitions: int | None = None) -> None:
+        """Add rows to their partitions without replacing anything."""
+        self._insert(spec, df, overwrite=False, n_partitions=n_partitions)
 
     def drop_day(self, spec: TableSpec, day: dt.date | str, **fixed: str) -> None:
         """Drop one day partition (plus fixed leading partition values) if present."""
@@ -181,7 +203,7 @@ class Warehouse:
         if stray:
             raise ValueError(f"{spec.name}: rows outside the requested days: {sorted(stray)[:5]}")
         if written:
-            self._insert(spec, df)
+            self._insert(spec, df, n_partitions=len(written))
         for d in sorted(requested - written):
             self.drop_day(spec, d, **fixed)
 
@@ -189,19 +211,15 @@ class Warehouse:
         """Bulk-load rows into an empty table (all partitions they hold)."""
         self._insert(spec, df)
 
-    def write_time_ordered_copy(self, df: DataFrame, days: Iterable[dt.date | str], n_files: int = 0) -> None:
+    def write_time_ordered_copy(self, df: DataFrame, days: Iterable[dt.date | str]) -> None:
         """Replace the given days of the time-ordered rate copy.
 
-        Rows are range-partitioned by publication time and sorted by it within
-        each file, so time-range reads skip files by their min/max statistics.
+        The copy is partitioned by day and each file is sorted by publication
+        time (see :meth:`_layout`), so time-range reads skip files by their
+        min/max statistics.  It is written from the same rows as the primary
+        rate table in the same load, which keeps the two in step.
         """
-        rows = df.select(*RATES.columns, "day")
-        if n_files > 0:
-            rows = rows.repartitionByRange(n_files, "day", "date_update")
-        else:
-            rows = rows.repartitionByRange("day", "date_update")
-        rows = rows.sortWithinPartitions("day", "date_update")
-        self.replace_days(RATES_BY_TIME, rows, days)
+        self.replace_days(RATES_BY_TIME, df.select(*RATES.columns, "day"), days)
 
     def mark_done(self, days: Iterable[dt.date], job: str) -> None:
         """Record that ``job`` completed for each of ``days``."""
@@ -212,7 +230,7 @@ class Warehouse:
         df = self.spark.createDataFrame(
             [(now, job, d) for d in days], "completed_at timestamp_ntz, job string, data_day date"
         )
-        self._insert(RUN_LOG, df)
+        self._insert(RUN_LOG, df, n_partitions=1)
 
     def done_days(self, job: str) -> set[dt.date]:
         return {r[0] for r in self.read(RUN_LOG).where(F.col("job") == job).select("data_day").distinct().collect()}

@@ -23,7 +23,7 @@ from fxmart.operators.metrics import global_metrics
 from fxmart.operators.quality import classify_transactions, staged_transaction_columns
 from fxmart.plans.mart import merge_into_mart
 from fxmart.plans.staging import TRANSACTIONS_SOURCE, _reject_rows
-from fxmart.plans.warehouse import Warehouse, dynamic_overwrite
+from fxmart.plans.warehouse import Warehouse
 from fxmart.schemas import BASE_CURRENCY, REJECTS, TRANSACTIONS, TRANSACTIONS_SCHEMA
 from fxmart.sources.delimited import TRANSACTION_LINES, format_line
 
@@ -37,11 +37,6 @@ def read_transaction_stream(spark: SparkSession, folder: str, max_files_per_trig
     )
 
 
-def _append(wh: Warehouse, spec, df: DataFrame) -> None:
-    with dynamic_overwrite(wh.spark):
-        df.select(*wh.stored_columns(spec)).write.insertInto(wh.qualified(spec), overwrite=False)
-
-
 def stage_batch(wh: Warehouse, batch: DataFrame) -> list[dt.date]:
     """Merge one batch of source rows into staging and rejects; returns the days that gained staged rows."""
     classified = classify_transactions(batch).persist()
@@ -54,7 +49,7 @@ def stage_batch(wh: Warehouse, batch: DataFrame) -> list[dt.date]:
         new_rows = staged.join(existing, [*TRANSACTIONS.columns, "day"], "left_anti").persist()
         gained = sorted(r[0] for r in new_rows.select("day").distinct().collect())
         if gained:
-            _append(wh, TRANSACTIONS, new_rows)
+            wh.append(TRANSACTIONS, new_rows, n_partitions=len(gained))
         new_rows.unpersist()
         rejects = _reject_rows(
             classified.where(F.col("reason").isNotNull()), format_line(TRANSACTION_LINES), TRANSACTIONS_SOURCE
@@ -64,7 +59,7 @@ def stage_batch(wh: Warehouse, batch: DataFrame) -> list[dt.date]:
         )
         new_rejects = rejects.join(old_rejects, ["raw_line", "source_table", "load_day"], "left_anti")
         if new_rejects.take(1):
-            _append(wh, REJECTS, new_rejects)
+            wh.append(REJECTS, new_rejects, n_partitions=len(days))
         return gained
     finally:
         classified.unpersist()
