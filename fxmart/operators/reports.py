@@ -124,6 +124,34 @@ def line_reject_summary(lines: DataFrame) -> DataFrame:
     return rejected.groupBy("file_name", F.col("reason").alias("rule")).agg(F.count(F.lit(1)).alias("n_lines"))
 
 
+def rate_line_reject_summary(lines: DataFrame) -> DataFrame:
+    """Rejected distinct rate-file lines per file and first broken rule.
+
+    Rules in order: ``fields``, ``parse``, ``null``, ``range`` (rounded rate
+    outside (-10, 10)), ``day`` (published on another day than the file's).
+    """
+    from fxmart.plans.staging import classify_rate_lines
+
+    rejected = classify_rate_lines(lines, per="file").where(F.col("reason").isNotNull())
+    return rejected.groupBy("file_name", F.col("reason").alias("rule")).agg(F.count(F.lit(1)).alias("n_lines"))
+
+
+def refused_rate_days(valid_rates: DataFrame) -> DataFrame:
+    """Days on which two distinct valid rates share a rate key, so the day's rate load is refused.
+
+    ``n_keys`` counts the repeated keys of the day and ``n_rows`` the valid
+    rows holding them.
+    """
+    conflicts = (
+        valid_rates.groupBy("date_update", "currency_code", "currency_code_with")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
+    )
+    return conflicts.groupBy(day_of("date_update").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_keys"), F.sum("n").alias("n_rows")
+    )
+
+
 def changed_days(new_staged: DataFrame, old_staged: DataFrame) -> DataFrame:
     """Days whose staged content differs from a fresh load, compared as sets of whole rows.
 

@@ -305,8 +305,9 @@ def rate_line_rule() -> Column:
 STAGING_RATE_LINES = RATE_LINES.with_parse(38, 18, 18)
 
 
-def classify_rate_lines(lines: DataFrame) -> DataFrame:
-    parsed = parse_lines(distinct_lines(lines), STAGING_RATE_LINES)
+def classify_rate_lines(lines: DataFrame, per: str = "day") -> DataFrame:
+    """Distinct rate-file lines with their file's ``day``, exact parsed values and ``reason``."""
+    parsed = parse_lines(distinct_lines(lines, per), STAGING_RATE_LINES)
     return parsed.withColumn("reason", rate_line_rule())
 
 

@@ -450,10 +450,12 @@ def write_clustered(spark: SparkSession, folder: str, n: int = BUCKETS) -> DataF
 
 
 def write_time_ordered_copy(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct valid rates stored a second time, by day and sorted by publication time."""
+    """Distinct valid rates stored as the primary rate table and, from the same rows, as a
+    second copy by day sorted by publication time; returns the copy."""
     rates = _valid_rates(spark, folder)
     wh = Warehouse.scratch(spark)
     days = _data_days(rates, "date_update")
+    wh.replace_days(RATES, rates, days)
     wh.write_time_ordered_copy(rates, days)
     return wh.read(layout.RATES_BY_TIME)
 
@@ -538,6 +540,16 @@ def line_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.line_reject_summary(read_input(spark, folder, "txn_lines"))
 
 
+def rate_line_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected distinct rate-file lines per file and first broken rule."""
+    return reports.rate_line_reject_summary(read_input(spark, folder, "rate_lines"))
+
+
+def refused_rate_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Data days whose rate load is refused for a repeated rate key, with the keys involved."""
+    return reports.refused_rate_days(_valid_rates(spark, folder))
+
+
 def changed_days(spark: SparkSession, folder: str) -> DataFrame:
     """Data days whose staged rows differ from what the source now holds."""
     return reports.changed_days(quality.staged_transactions(_src(spark, folder)), _staged_tx(spark, folder))

@@ -103,18 +103,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _decode(raw: Column, kind: str, fmt: LineFormat, null_token: str) -> tuple[Column, Column]:
-    """(typed value, parse failed) for one raw field."""
+def _decode(raw: Column, kind: str, fmt: LineFormat, null_token: str) -> Column:
+    """Typed value of one raw field; NULL for the null token or a field that does not parse."""
     is_null = raw == null_token
     if kind == "text":
-        return decode_text(raw, null_token), F.lit(False)
+        return decode_text(raw, null_token)
     if kind == "integer":
         v = parse_integer(raw)
     elif kind == "timestamp":
         v = parse_timestamp(raw)
     else:
         v = parse_decimal(raw, fmt.parse_precision, fmt.parse_scale, fmt.max_fraction)
-    return F.when(~is_null, v), (~is_null & v.isNull())
+    return F.when(~is_null, v)
 
 
 def parse_lines(lines: DataFrame, fmt: LineFormat, line_col: str = "line", null_token: str = NULL_TOKEN) -> DataFrame:
@@ -125,26 +125,35 @@ def parse_lines(lines: DataFrame, fmt: LineFormat, line_col: str = "line", null_
     carriage return, ``parse`` when a number or timestamp does not parse,
     NULL when the line parses) and one typed column per field, all NULL for
     a line that fails.  Other columns of ``lines`` are kept.
+
+    The work is staged in three projections (split, decode each field once,
+    then judge the line) so that no field is decoded twice; Spark keeps
+    them apart because the decoding expressions are not cheap to repeat.
     """
     n = len(fmt.names)
-    parts = F.split(strip_one_cr(F.col(line_col)), "\t", -1)
-    fields_ok = F.size(parts) == n
-    values, failures = [], []
-    for i, (name, kind) in enumerate(zip(fmt.names, fmt.kinds)):
-        v, failed = _decode(F.get(parts, i), kind, fmt, null_token)
-        values.append((name, v))
-        failures.append(failed)
-    any_failure = F.lit(False)
-    for f in failures:
-        any_failure = any_failure | f
-    rule = F.when(~fields_ok, F.lit("fields")).when(any_failure, F.lit("parse"))
-    with_rule = lines.withColumn("parse_rule", rule)
+    keep = list(lines.columns)
+    split = lines.select(*keep, F.split(strip_one_cr(F.col(line_col)), "\t", -1).alias("_parts"))
+    decoded = split.select(
+        *keep,
+        "_parts",
+        *[
+            _decode(F.get(F.col("_parts"), i), kind, fmt, null_token).alias(f"_v{i}")
+            for i, kind in enumerate(fmt.kinds)
+        ],
+    )
+    failed = F.lit(False)
+    for i, kind in enumerate(fmt.kinds):
+        if kind != "text":
+            raw = F.get(F.col("_parts"), i)
+            failed = failed | (raw.isNotNull() & (raw != null_token) & F.col(f"_v{i}").isNull())
+    rule = F.when(F.size("_parts") != n, F.lit("fields")).when(failed, F.lit("parse"))
+    judged = decoded.select(*keep, *[F.col(f"_v{i}") for i in range(n)], rule.alias("parse_rule"))
     ok = F.col("parse_rule").isNull()
-    return with_rule.select(
-        *[c for c in lines.columns],
+    return judged.select(
+        *keep,
         ok.alias("ok"),
         "parse_rule",
-        *[F.when(ok, v).alias(name) for name, v in values],
+        *[F.when(ok, F.col(f"_v{i}")).alias(name) for i, name in enumerate(fmt.names)],
     )
 
 
