@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmart.functions.dates import on_day
+from fxmart.operators.ordering import tie_break
 from fxmart.schemas import LINES_SCHEMA, MART_SCHEMA, RATE_SOURCE_SCHEMA, TRANSACTIONS_SCHEMA
 from pyspark.sql import types as T
 
@@ -44,10 +45,12 @@ def extract_day(source: DataFrame, day: dt.date | str, ts_col: str = "transactio
     The day filter is a half-open timestamp range, which Parquet and JDBC
     sources receive as a pushed predicate; NULL timestamps never match.  The
     distinct step and the sort run in Spark, so they scale with the cluster
-    and work for any source.
+    and work for any source.  Rows with equal timestamps have no set order;
+    a hash of the row breaks ties so that a timestamp holding many rows is
+    spread over several sort ranges instead of one task.
     """
     rows = source.where(on_day(ts_col, day)).distinct()
-    return rows.orderBy(F.col(ts_col).asc()) if order else rows
+    return rows.orderBy(F.col(ts_col).asc(), tie_break(rows).asc()) if order else rows
 
 
 def day_time_ranges(day: dt.date | str, n_ranges: int) -> list[tuple[dt.datetime, dt.datetime]]:
