@@ -227,3 +227,22 @@ __all__ = [
     "stale_mart_groups",
     "unconverted_transactions",
 ]
+
+
+def mart_snapshot_diff(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Mart rows that two snapshots do not hold equally often, with ``n_first`` and ``n_second``.
+
+    The snapshots are compared as multisets over all mart columns (NULLs
+    equal), with one aggregation over both: identical snapshots give no rows.
+    A row held twice in one snapshot and once in the other shows up with
+    counts 2 and 1.
+    """
+    cols = list(MART.columns)
+    tagged = first.select(*cols, F.lit(1).alias("_in_first"), F.lit(0).alias("_in_second")).unionByName(
+        second.select(*cols, F.lit(0).alias("_in_first"), F.lit(1).alias("_in_second"))
+    )
+    return (
+        tagged.groupBy(*cols)
+        .agg(F.sum("_in_first").alias("n_first"), F.sum("_in_second").alias("n_second"))
+        .where(F.col("n_first") != F.col("n_second"))
+    )

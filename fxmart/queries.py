@@ -560,6 +560,26 @@ def mart_diff(spark: SparkSession, folder: str) -> DataFrame:
     return reports.mart_diff(global_metrics(spark, folder), read_input(spark, folder, "mart_prior"))
 
 
+def mart_rerun_diff(
+    spark: SparkSession,
+    folder: str,
+    first_run_date: str = BACKFILL_FIRST_RUN_DATE,
+    last_run_date: str = BACKFILL_LAST_RUN_DATE,
+) -> DataFrame:
+    """Mart rows that differ between a backfill and the same backfill run again.
+
+    A standing idempotence check: the second run must leave exactly the mart
+    the first one left, so the result is empty.  The first mart is cut from
+    its lineage before the second run overwrites its days.
+    """
+    wh = warehouse_with_staging(spark, folder, with_mart=True)
+    txn, rates = _src(spark, folder), _rates(spark, folder)
+    runs.backfill(wh, txn, rates, first_run_date, last_run_date)
+    first = wh.read(MART).checkpoint()
+    runs.backfill(wh, txn, rates, first_run_date, last_run_date)
+    return reports.mart_snapshot_diff(first, wh.read(MART))
+
+
 def stale_mart_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Stored mart rows that an upsert keeps although their group no longer exists."""
     return reports.stale_mart_groups(global_metrics(spark, folder), read_input(spark, folder, "mart_prior"))

@@ -1,13 +1,17 @@
-"""Invariants: session time zone, load accounting, day predicates of the JDBC extract."""
+"""Invariants: session time zone, load accounting, day predicates of the JDBC extract, snapshot diffs."""
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from fxmart import queries, sql
+from fxmart.operators.reports import mart_snapshot_diff
+from fxmart.schemas import MART_SCHEMA
 from fxmart.sources.tables import day_time_ranges, jdbc_day_predicates
 from tests.conftest import data_dir
 from tests.oracle import compare, duck
@@ -44,3 +48,24 @@ def test_jdbc_ranges_cover_the_day_once(n):
     assert all(a[1] == b[0] for a, b in zip(ranges, ranges[1:]))
     preds = jdbc_day_predicates("transaction_dt", "2022-10-05", n)
     assert len(preds) == n and all(">=" in p and "<" in p for p in preds)
+
+
+def test_snapshot_diff_is_the_multiset_difference(spark):
+    d1, d2 = dt.date(2022, 10, 5), dt.date(2022, 10, 6)
+    a = (d1, 470, Decimal("10.00"), 2, Decimal("5.00"), 2)
+    b = (d1, 420, Decimal("-3.50"), 1, Decimal("-3.50"), 1)
+    c = (d2, 470, None, 1, None, 1)
+    c_changed = (d2, 470, Decimal("1.00"), 1, Decimal("1.00"), 1)
+    first = [a, a, b, c]
+    second = [a, b, c, c_changed]
+    got = {
+        tuple(r[:6]): (r.n_first, r.n_second)
+        for r in mart_snapshot_diff(
+            spark.createDataFrame(first, MART_SCHEMA), spark.createDataFrame(second, MART_SCHEMA)
+        ).collect()
+    }
+    left, right = collections.Counter(first), collections.Counter(second)
+    want = {row: (left[row], right[row]) for row in set(left) | set(right) if left[row] != right[row]}
+    assert got == want
+    same = spark.createDataFrame(first, MART_SCHEMA)
+    assert mart_snapshot_diff(same, same).count() == 0
