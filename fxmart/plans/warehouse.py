@@ -27,6 +27,8 @@ from fxmart.functions.dates import as_date
 from fxmart.schemas import MART, RATES, RATES_BY_TIME, REJECTS, RUN_LOG, TRANSACTIONS, TableSpec
 
 ALL_TABLES = (TRANSACTIONS, RATES, RATES_BY_TIME, MART, REJECTS, RUN_LOG)
+# Derived copies kept in step with a table; recreating the table recreates them too.
+COPIES = {RATES.name: (RATES_BY_TIME,)}
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -115,9 +117,18 @@ class Warehouse:
         self.spark.sql(self._table_ddl(spec))
 
     def recreate_table(self, spec: TableSpec) -> None:
-        """Drop the table if present and create it empty."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(spec)}")
-        self.create_table(spec)
+        """Drop the table and its derived copies if present, then create them all empty.
+
+        A dropped table takes no copy with it, so each copy is dropped by name.
+        """
+        for t in (spec, *COPIES.get(spec.name, ())):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(t)}")
+            self.create_table(t)
+
+    def recreate(self, specs: Iterable[TableSpec] = ALL_TABLES) -> None:
+        """Drop and create empty every table of ``specs`` (and their copies): a fresh warehouse."""
+        for spec in specs:
+            self.recreate_table(spec)
 
     # -- reads -------------------------------------------------------------
 

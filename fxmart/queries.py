@@ -12,6 +12,7 @@ defaults shown.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import os
 import uuid
 
@@ -430,6 +431,25 @@ def delete_day(spark: SparkSession, folder: str, day: str = DAY) -> DataFrame:
     return wh.read(TRANSACTIONS).select(*TX_COLUMNS)
 
 
+def recreate_table(spark: SparkSession, folder: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Row counts of the staging tables, the rate copy and the mart after resetting staging.
+
+    The warehouse first holds the folder's staged transactions and mart and
+    the staged rates of the data day of ``run_date`` with their time-ordered
+    copy.  Recreating the transaction and rate tables empties them and the
+    copy; the mart keeps its rows.
+    """
+    wh = warehouse_with_staging(spark, folder, with_mart=True)
+    staging.stage_rates(wh, _rates(spark, folder), [data_day(run_date)], on_conflict="skip")
+    wh.recreate_table(TRANSACTIONS)
+    wh.recreate_table(RATES)
+    counts = [
+        wh.read(spec).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(spec.name).alias("table_name"), "n_rows")
+        for spec in (TRANSACTIONS, RATES, layout.RATES_BY_TIME, MART)
+    ]
+    return functools.reduce(DataFrame.unionByName, counts)
+
+
 def scan_table(spark: SparkSession, folder: str, first_day: str = SCAN_FIRST_DAY, last_day: str = SCAN_LAST_DAY) -> DataFrame:
     """Staged transactions of an inclusive day range, read from those partitions only."""
     wh = warehouse_with_staging(spark, folder)
