@@ -127,7 +127,7 @@ def parse_lines(lines: DataFrame, fmt: LineFormat, line_col: str = "line", null_
     a line that fails.  Other columns of ``lines`` are kept.
 
     The work is staged in three projections (split, decode each field once,
-    then judge the line) so that no field is decoded twice; Spark keeps
+    then check the line) so that no field is decoded twice; Spark keeps
     them apart because the decoding expressions are not cheap to repeat.
     """
     n = len(fmt.names)
@@ -147,9 +147,9 @@ def parse_lines(lines: DataFrame, fmt: LineFormat, line_col: str = "line", null_
             raw = F.get(F.col("_parts"), i)
             failed = failed | (raw.isNotNull() & (raw != null_token) & F.col(f"_v{i}").isNull())
     rule = F.when(F.size("_parts") != n, F.lit("fields")).when(failed, F.lit("parse"))
-    judged = decoded.select(*keep, *[F.col(f"_v{i}") for i in range(n)], rule.alias("parse_rule"))
+    checked = decoded.select(*keep, *[F.col(f"_v{i}") for i in range(n)], rule.alias("parse_rule"))
     ok = F.col("parse_rule").isNull()
-    return judged.select(
+    return checked.select(
         *keep,
         ok.alias("ok"),
         "parse_rule",
