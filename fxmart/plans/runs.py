@@ -48,13 +48,19 @@ def load_and_refresh(
     """Stage both inputs for ``days`` and refresh the mart for the days whose loads pass."""
     report = RunReport()
     rate_plan = plan_rate_load(rate_source, days)
-    report.refused = dict(rate_plan.refused)
-    ok_days = [d for d in days if d not in rate_plan.refused]
-    if not ok_days:
-        return report
-    tx_plan = plan_transaction_load(txn_source, ok_days)
-    tx_plan.commit(wh)
-    rate_plan.commit(wh)
+    try:
+        report.refused = dict(rate_plan.refused)
+        ok_days = [d for d in days if d not in rate_plan.refused]
+        if not ok_days:
+            return report
+        tx_plan = plan_transaction_load(txn_source, ok_days)
+        try:
+            tx_plan.commit(wh)
+            rate_plan.commit(wh)
+        finally:
+            tx_plan.release()
+    finally:
+        rate_plan.release()
     refresh_mart(wh, ok_days, mode, base)
     if job:
         wh.mark_done(ok_days, job)

@@ -2,10 +2,12 @@
 
 A load is planned first and committed second.  Planning reads the source
 days, removes exact repeats, classifies every row as staged or rejected,
-cuts the lineage with a reliable checkpoint in the shared work folder (so
-the checks and every write see the same rows even if executors are lost),
-and runs the checks that can refuse a day.  Only then does committing
-replace the staged days and their rejects.  A failed plan writes nothing.
+cuts the lineage by writing the classified rows as a Parquet work table in
+the shared work folder (so the checks and every write see the same rows
+even if executors are lost, and the per-day checks read two columns), and
+runs the checks that can refuse a day.  Only then does committing replace
+the staged days and their rejects.  A failed plan writes nothing.  The work
+table is removed once the plan is committed or refused.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from fxmart.operators.quality import (
     text_fits,
     transaction_reject_rule,
 )
-from fxmart.plans.warehouse import Warehouse
+from fxmart.plans.warehouse import Warehouse, remove_work_table, work_table
 from fxmart.schemas import RATES, REJECTS, STAGED_RATE, TRANSACTIONS
 from fxmart.sources.delimited import RATE_LINES, TRANSACTION_LINES, format_line, parse_lines
 
@@ -66,11 +68,12 @@ def _day_counts(df: DataFrame, day_col: str, flag: Column) -> tuple[set[dt.date]
 
 @dataclass
 class LoadPlan:
-    """A checked, checkpointed load of some data days, ready to commit.
+    """A checked load of some data days, cut from its source lineage, ready to commit.
 
     ``staged`` and ``rejects`` are in stored-table layout; ``days`` are the
     days to replace; ``refused`` maps days the load refuses to a reason and
-    are neither in ``days`` nor written.
+    are neither in ``days`` nor written.  ``work_path`` is the work table
+    the frames read; :meth:`release` removes it.
     """
 
     source_table: str
@@ -80,6 +83,13 @@ class LoadPlan:
     staged_days: set[dt.date]
     reject_days: set[dt.date]
     refused: dict[dt.date, str] = field(default_factory=dict)
+    work_path: str | None = None
+
+    def release(self) -> None:
+        """Remove the plan's work table; ``staged`` and ``rejects`` can no longer be read."""
+        if self.work_path:
+            remove_work_table(self.staged.sparkSession, self.work_path)
+            self.work_path = None
 
     def commit(self, wh: Warehouse) -> None:
         """Replace the planned days of staging and rejects; other days stay."""
@@ -117,13 +127,13 @@ def plan_transaction_load(source: DataFrame, days: Iterable[dt.date | str]) -> L
     if not days:
         empty = source.limit(0)
         return LoadPlan(TRANSACTIONS_SOURCE, [], empty, empty, set(), set())
-    classified = classify_transactions(_restrict(source, "transaction_dt", days)).checkpoint()
+    classified, path = work_table(classify_transactions(_restrict(source, "transaction_dt", days)), "load-transactions")
     valid_days, reject_days = _day_counts(classified, "day", F.col("reason").isNull())
     staged = classified.where(F.col("reason").isNull()).select(*staged_transaction_columns(), "day")
     rejects = _reject_rows(
         classified.where(F.col("reason").isNotNull()), format_line(TRANSACTION_LINES), TRANSACTIONS_SOURCE
     )
-    return LoadPlan(TRANSACTIONS_SOURCE, days, staged, rejects, valid_days, reject_days)
+    return LoadPlan(TRANSACTIONS_SOURCE, days, staged, rejects, valid_days, reject_days, work_path=path)
 
 
 def rate_key_conflicts(valid_rates: DataFrame) -> DataFrame:
@@ -165,7 +175,7 @@ def plan_rate_load(source: DataFrame, days: Iterable[dt.date | str]) -> LoadPlan
     if not days:
         empty = source.limit(0)
         return LoadPlan(RATES_SOURCE, [], empty, empty, set(), set())
-    classified = classify_rates(_restrict(source, "date_update", days)).checkpoint()
+    classified, path = work_table(classify_rates(_restrict(source, "date_update", days)), "load-rates")
     refused, staged_days, reject_days = _rate_day_summary(classified)
     ok_days = [d for d in days if d not in refused]
     kept = classified.where(F.col("day").isin(ok_days)) if refused else classified
@@ -173,7 +183,7 @@ def plan_rate_load(source: DataFrame, days: Iterable[dt.date | str]) -> LoadPlan
     staged = kept.where(F.col("reason").isNull()).select(*RATES.columns, "day")
     raw = kept.where(F.col("reason").isNotNull()).withColumn("currency_with_div", F.col("raw_rate"))
     rejects = _reject_rows(raw, format_line(RATE_LINES), RATES_SOURCE)
-    return LoadPlan(RATES_SOURCE, ok_days, staged, rejects, staged_days, reject_days, refused)
+    return LoadPlan(RATES_SOURCE, ok_days, staged, rejects, staged_days, reject_days, refused, path)
 
 
 def write_rate_rejects(wh: Warehouse, source: DataFrame, days: Iterable[dt.date | str]) -> set[dt.date]:
@@ -184,20 +194,26 @@ def write_rate_rejects(wh: Warehouse, source: DataFrame, days: Iterable[dt.date
     days = _days(days)
     if not days:
         return set()
-    classified = classify_rates(_restrict(source, "date_update", days)).checkpoint()
+    classified, path = work_table(classify_rates(_restrict(source, "date_update", days)), "rate-rejects")
     raw = classified.where(F.col("reason").isNotNull()).withColumn("currency_with_div", F.col("raw_rate"))
     reject_days = _day_counts(classified, "day", F.col("reason").isNotNull())[0]
-    wh.replace_days(
-        REJECTS, _reject_rows(raw, format_line(RATE_LINES), RATES_SOURCE), days,
-        written_days=reject_days, source_table=RATES_SOURCE,
-    )
+    try:
+        wh.replace_days(
+            REJECTS, _reject_rows(raw, format_line(RATE_LINES), RATES_SOURCE), days,
+            written_days=reject_days, source_table=RATES_SOURCE,
+        )
+    finally:
+        remove_work_table(wh.spark, path)
     return reject_days
 
 
 def stage_transactions(wh: Warehouse, source: DataFrame, days: Iterable[dt.date | str]) -> LoadPlan:
     """Replace the given days of staged transactions and their rejects."""
     plan = plan_transaction_load(source, days)
-    plan.commit(wh)
+    try:
+        plan.commit(wh)
+    finally:
+        plan.release()
     return plan
 
 
@@ -209,9 +225,12 @@ def stage_rates(wh: Warehouse, source: DataFrame, days: Iterable[dt.date | str],
     the others load.
     """
     plan = plan_rate_load(source, days)
-    if plan.refused and on_conflict == "raise":
-        raise KeyViolation(f"rate key repeats on {sorted(plan.refused)}; nothing written")
-    plan.commit(wh)
+    try:
+        if plan.refused and on_conflict == "raise":
+            raise KeyViolation(f"rate key repeats on {sorted(plan.refused)}; nothing written")
+        plan.commit(wh)
+    finally:
+        plan.release()
     return plan
 
 
@@ -276,17 +295,20 @@ def plan_transaction_lines_load(lines: DataFrame, days: Iterable[dt.date | str])
     again after parsing.
     """
     days = _days(days)
-    classified = classify_transaction_lines(_restrict_files(lines, days)).checkpoint()
+    classified, path = work_table(classify_transaction_lines(_restrict_files(lines, days)), "load-transaction-lines")
     good = classified.where(F.col("reason").isNull()).select(*staged_transaction_columns(), "day").distinct()
     staged_days, reject_days = _day_counts(classified, "day", F.col("reason").isNull())
     rejects = _reject_rows(classified.where(F.col("reason").isNotNull()), F.col("line"), TRANSACTIONS_SOURCE)
-    return LoadPlan(TRANSACTIONS_SOURCE, days, good, rejects, staged_days, reject_days)
+    return LoadPlan(TRANSACTIONS_SOURCE, days, good, rejects, staged_days, reject_days, work_path=path)
 
 
 def stage_transaction_lines(wh: Warehouse, lines: DataFrame, days: Iterable[dt.date | str]) -> LoadPlan:
     """Bulk-load extract lines of the given days into staging and rejects."""
     plan = plan_transaction_lines_load(lines, days)
-    plan.commit(wh)
+    try:
+        plan.commit(wh)
+    finally:
+        plan.release()
     return plan
 
 
@@ -318,7 +340,7 @@ def plan_rate_lines_load(lines: DataFrame, days: Iterable[dt.date | str]) -> Loa
     lines with one key but different rates refuse their day.
     """
     days = _days(days)
-    classified = classify_rate_lines(_restrict_files(lines, days)).checkpoint()
+    classified, path = work_table(classify_rate_lines(_restrict_files(lines, days)), "load-rate-lines")
     accepted = (
         classified.where(F.col("reason").isNull())
         .select("date_update", "currency_code", "currency_code_with", "currency_with_div", "day")
@@ -334,15 +356,18 @@ def plan_rate_lines_load(lines: DataFrame, days: Iterable[dt.date | str]) -> Loa
     )
     staged_days, reject_days = _day_counts(kept, "day", F.col("reason").isNull())
     rejects = _reject_rows(kept.where(F.col("reason").isNotNull()), F.col("line"), RATES_SOURCE)
-    return LoadPlan(RATES_SOURCE, ok_days, staged, rejects, staged_days, reject_days, refused)
+    return LoadPlan(RATES_SOURCE, ok_days, staged, rejects, staged_days, reject_days, refused, path)
 
 
 def stage_rate_lines(wh: Warehouse, lines: DataFrame, days: Iterable[dt.date | str], on_conflict: str = "raise") -> LoadPlan:
     """Bulk-load rate files of the given days; see :func:`stage_rates` for ``on_conflict``."""
     plan = plan_rate_lines_load(lines, days)
-    if plan.refused and on_conflict == "raise":
-        raise KeyViolation(f"rate key repeats on {sorted(plan.refused)}; nothing written")
-    plan.commit(wh)
+    try:
+        if plan.refused and on_conflict == "raise":
+            raise KeyViolation(f"rate key repeats on {sorted(plan.refused)}; nothing written")
+        plan.commit(wh)
+    finally:
+        plan.release()
     return plan
 
 

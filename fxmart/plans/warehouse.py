@@ -52,6 +52,27 @@ def shared_work_dir(spark: SparkSession) -> str:
     return d
 
 
+def work_table(df: DataFrame, prefix: str = "work") -> tuple[DataFrame, str]:
+    """Write ``df`` as Parquet in a new folder of the shared work directory and read it back.
+
+    Like a reliable checkpoint this cuts the lineage, so a lost executor
+    recomputes nothing from the source and every later step sees the same
+    rows; unlike one, the rows are stored compressed and by column, so a
+    step that needs two columns reads only those.  Returns the re-read rows
+    and the folder, which :func:`remove_work_table` deletes when done.
+    """
+    spark = df.sparkSession
+    path = os.path.join(shared_work_dir(spark), f"{prefix}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def remove_work_table(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`work_table` wrote in this run."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 @contextmanager
 def dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
     """Dynamic partition overwrite for the writes inside the block, then the caller's mode again."""
