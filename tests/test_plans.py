@@ -1,12 +1,21 @@
-"""Physical plans: pushed filters, pruned partitions, a broadcast rate join, no Python."""
+"""Physical plans: pushed filters, pruned partitions, a broadcast rate join, no Python; work tables removed."""
 
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
+import os
+from decimal import Decimal
+
+import pytest
 
 from fxmart import queries
-from fxmart.schemas import TRANSACTIONS
+from fxmart.operators.quality import KeyViolation
+from fxmart.plans import staging
+from fxmart.plans.warehouse import Warehouse, shared_work_dir
+from fxmart.schemas import RATE_SOURCE_SCHEMA, TRANSACTIONS
+from fxmart.sources.tables import read_input
 from tests.conftest import data_dir
 
 
@@ -45,3 +54,22 @@ def test_scan_prunes_day_partitions(spark):
     assert "PartitionFilters: [isnotnull(day" in plan.replace("PartitionFilters : ", "PartitionFilters: ")
     files = {f.split("/day=")[1].split("/")[0] for f in df.inputFiles()}
     assert files <= {f"2022-10-0{d}" for d in range(3, 8)}
+
+
+def test_loads_leave_no_work_tables(spark):
+    folder = data_dir("sf0.001")
+    wh = Warehouse.scratch(spark)
+    work = shared_work_dir(spark)
+    before = set(os.listdir(work))
+    staging.stage_transactions(wh, read_input(spark, folder, "txn_source"), ["2022-10-05"])
+    staging.stage_rates(wh, read_input(spark, folder, "rate_source"), ["2022-10-05"], on_conflict="skip")
+    # Made-up rates: two different rates share one key, so the day is refused.
+    at = dt.datetime(2022, 10, 7, 9, 0)
+    clash = spark.createDataFrame(
+        [(at, 470, 420, Decimal("0.5000")), (at, 470, 420, Decimal("0.6000"))], RATE_SOURCE_SCHEMA
+    )
+    with pytest.raises(KeyViolation):
+        staging.stage_rates(wh, clash, ["2022-10-07"])
+    left = [n for n in set(os.listdir(work)) - before if n.startswith(("load-", "rate-rejects-"))]
+    assert left == []
+    assert wh.read(TRANSACTIONS).count() > 0
