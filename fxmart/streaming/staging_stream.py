@@ -28,8 +28,12 @@ from fxmart.schemas import BASE_CURRENCY, REJECTS, TRANSACTIONS, TRANSACTIONS_SC
 from fxmart.sources.delimited import TRANSACTION_LINES, format_line
 
 
-def read_transaction_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Source transaction files of ``folder`` as a stream, oldest files first, with the declared schema."""
+def read_transaction_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 16) -> DataFrame:
+    """Source transaction files of ``folder`` as a stream, oldest files first, with the declared schema.
+
+    Each micro-batch pays a few jobs of fixed cost, so a batch takes up to
+    ``max_files_per_trigger`` files; results do not depend on the batch size.
+    """
     return (
         spark.readStream.schema(TRANSACTIONS_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)

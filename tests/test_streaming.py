@@ -27,12 +27,12 @@ def test_stream_stages_late_and_repeated_rows_once(spark):
     wh = Warehouse.scratch(spark)
     for i, batch in enumerate(arrivals):
         spark.createDataFrame(batch, TRANSACTIONS_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"a{i}"))
-        q = start_staging_stream(read_transaction_stream(spark, landing + "/*"), wh, checkpoint)
+        q = start_staging_stream(read_transaction_stream(spark, landing + "/*", max_files_per_trigger=1), wh, checkpoint)
         q.awaitTermination()
     staged = sorted((r.account_number_from, r.transaction_dt.day) for r in wh.read(TRANSACTIONS).collect())
     assert staged == [(1, 1), (2, 1), (3, 2), (4, 1), (6, 3)]
     rejects = wh.read(REJECTS).collect()
     assert [r.reason for r in rejects] == ["uuid"]
-    q = start_staging_stream(read_transaction_stream(spark, landing + "/*"), wh, checkpoint)
+    q = start_staging_stream(read_transaction_stream(spark, landing + "/*", max_files_per_trigger=1), wh, checkpoint)
     q.awaitTermination()
     assert wh.read(TRANSACTIONS).count() == 5
