@@ -68,8 +68,15 @@ def work_table(df: DataFrame, prefix: str = "work") -> tuple[DataFrame, str]:
 
 
 def remove_work_table(spark: SparkSession, path: str) -> None:
-    """Delete a folder that :func:`work_table` wrote in this run."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    """Delete a folder that :func:`work_table` wrote in this run.
+
+    Needs the session's JVM gateway; a session without one (Spark Connect)
+    leaves the folder in the work directory.
+    """
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is None:
+        return
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
     jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
 
 
