@@ -6,15 +6,19 @@ import contextlib
 import datetime as dt
 import io
 import os
-from decimal import Decimal
+import random
+import re
+import uuid
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
 from fxmart import queries
+from fxmart.operators import metrics
 from fxmart.operators.quality import KeyViolation
 from fxmart.plans import staging
 from fxmart.plans.warehouse import Warehouse, shared_work_dir
-from fxmart.schemas import RATE_SOURCE_SCHEMA, TRANSACTIONS
+from fxmart.schemas import RATE_SOURCE_SCHEMA, TRANSACTIONS, TRANSACTIONS_SCHEMA
 from fxmart.sources.tables import read_input
 from tests.conftest import data_dir
 
@@ -73,3 +77,40 @@ def test_loads_leave_no_work_tables(spark):
     left = [n for n in set(os.listdir(work)) - before if n.startswith(("load-", "rate-rejects-"))]
     assert left == []
     assert wh.read(TRANSACTIONS).count() > 0
+
+
+def test_hot_sender_is_collapsed_before_the_shuffle(spark):
+    # Made-up transactions: sender 7 holds a third of all rows, spread over every input partition.
+    rng = random.Random(5)
+    day = dt.date(2022, 10, 5)
+    rows = []
+    for i in range(3000):
+        sender = 7 if i % 3 == 0 else rng.randrange(100, 400)
+        currency = 420 if i % 2 else 470
+        at = dt.datetime.combine(day, dt.time()) + dt.timedelta(seconds=i)
+        rows.append((str(uuid.UUID(int=i)), sender, 1, currency, "pt", "done", "sbp_incoming", rng.randrange(-500, 5000), at))
+    tx = spark.createDataFrame(rows, TRANSACTIONS_SCHEMA).repartition(6)
+    rate = Decimal("0.37")
+    rates = spark.createDataFrame(
+        [(dt.datetime.combine(day, dt.time(8)), 470, 420, rate, day)],
+        "date_update timestamp_ntz, currency_code long, currency_code_with long, currency_with_div decimal(3,2), day date",
+    )
+    mart_rows = metrics.global_metrics(tx, rates)
+    plan = plan_text(mart_rows)
+    assert re.search(r"hashpartitioning\(date_update#\d+, currency_from#\d+L?, account_number_from#\d+L?", plan)
+    assert "partial_sum" in plan
+
+    want = {}
+    for _, sender, _, currency, _, _, _, amount, _ in rows:
+        value = Decimal(amount) if currency == 420 else Decimal(amount) * rate
+        total, n, senders = want.get(currency, (Decimal(0), 0, set()))
+        want[currency] = (total + value, n + 1, senders | {sender})
+    got = {r.currency_from: r for r in mart_rows.collect()}
+    assert set(got) == set(want)
+    for currency, (total, n, senders) in want.items():
+        r = got[currency]
+        assert r.amount_total == total.quantize(Decimal("0.01"))
+        assert r.cnt_transactions == n
+        assert r.cnt_accounts_make_transactions == len(senders)
+        avg = (total.quantize(Decimal("0.01")) / len(senders)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert r.avg_transactions_per_account == avg
