@@ -10,8 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fxmart import queries, sql
+from fxmart.operators import quality
 from fxmart.operators.reports import mart_snapshot_diff
-from fxmart.schemas import MART_SCHEMA
+from fxmart.plans import staging
+from fxmart.schemas import MART_SCHEMA, TRANSACTIONS_SCHEMA
+from fxmart.sources.delimited import TRANSACTION_LINES, format_line
 from fxmart.sources.tables import day_time_ranges, jdbc_day_predicates
 from tests.conftest import data_dir
 from tests.oracle import compare, duck
@@ -69,3 +72,25 @@ def test_snapshot_diff_is_the_multiset_difference(spark):
     assert got == want
     same = spark.createDataFrame(first, MART_SCHEMA)
     assert mart_snapshot_diff(same, same).count() == 0
+
+
+def test_hot_repeated_row_and_line_count_once(spark):
+    # Made-up source rows: one row repeated a thousand times next to two thousand distinct rows.
+    at = dt.datetime(2022, 10, 5, 12, 0)
+    hot = ("0b7c1f2e-3a4d-4e5f-8a9b-0c1d2e3f4a5b", 7, 1, 420, "pt", "done", "sbp_incoming", 100, at)
+    rows = [hot] * 1000 + [
+        (f"0b7c1f2e-3a4d-4e5f-8a9b-{i:012x}", 8, 1, 420, "pt", "done", "sbp_incoming", i, at) for i in range(2000)
+    ]
+    src = spark.createDataFrame(rows, TRANSACTIONS_SCHEMA).repartition(6)
+    staged = quality.staged_transactions(src)
+    assert staged.count() == 2001
+    assert staged.where(F.col("account_number_from") == 7).count() == 1
+
+    # The same rows as extract lines of one file, the hot line again a third of all lines.
+    lines = (
+        src.select(format_line(TRANSACTION_LINES).alias("line"))
+        .withColumn("file_name", F.lit("extracts/2022-10-05/part-0.tsv"))
+        .withColumn("line_no", F.monotonically_increasing_id())
+    )
+    classified = staging.classify_transaction_lines(lines)
+    assert classified.where(F.col("reason").isNull()).count() == 2001
