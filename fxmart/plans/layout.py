@@ -27,11 +27,21 @@ def write_clustered(
     n: int,
     hash_cols: tuple[str, ...] = ("operation_id", "transaction_dt"),
     sort_cols: tuple[str, ...] = ("operation_id",),
+    files_per_bucket: int = 1,
 ) -> str:
-    """Store ``df`` as table ``name`` in ``n`` hash buckets of ``hash_cols``, each sorted by ``sort_cols``."""
+    """Store ``df`` as table ``name`` in ``n`` hash buckets of ``hash_cols``, each sorted by ``sort_cols``.
+
+    A bucketed write makes every task write one file per bucket it meets,
+    which for a large input means tasks x buckets small files.  The rows are
+    first hash-partitioned on the bucket columns into ``n * files_per_bucket``
+    tasks with the hash the buckets use, so each task holds rows of exactly
+    one bucket: the table gets ``files_per_bucket`` files per bucket, and a
+    large table raises ``files_per_bucket`` to keep each task small.
+    """
     table = f"{_quote(wh.database)}.{_quote(name)}"
     wh.spark.sql(f"DROP TABLE IF EXISTS {table}")
-    df.write.format("parquet").bucketBy(n, *hash_cols).sortBy(*sort_cols).saveAsTable(table)
+    placed = df.repartition(n * files_per_bucket, *hash_cols)
+    placed.write.format("parquet").bucketBy(n, *hash_cols).sortBy(*sort_cols).saveAsTable(table)
     return table
 
 

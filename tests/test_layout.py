@@ -41,3 +41,17 @@ def test_hash_bucket_is_stable_and_in_range(spark):
 def test_time_ordered_copy_matches_rates(spark):
     out = queries.write_time_ordered_copy(spark, data_dir("sf0.001"))
     assert out.where(F.to_date("date_update") != F.col("day")).count() == 0
+
+
+def test_bucketed_write_makes_files_per_bucket_not_per_task(spark):
+    wh = Warehouse.scratch(spark)
+    staged = queries._staged_tx(spark, data_dir("sf0.01")).repartition(7)
+    name = layout.write_clustered(wh, staged, "clustered_two", 4, files_per_bucket=2)
+    out = layout.read_clustered(wh, name)
+    files = out.select(F.col("_metadata.file_name").alias("f"), "bucket").distinct().collect()
+    assert len({r.f for r in files}) <= 8
+    per_bucket = {}
+    for r in files:
+        per_bucket.setdefault(r.bucket, set()).add(r.f)
+    assert set(per_bucket) <= set(range(4)) and all(len(v) <= 2 for v in per_bucket.values())
+    assert out.count() == staged.count()
