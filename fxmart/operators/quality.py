@@ -134,6 +134,17 @@ def staged_transactions(df: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull()).select(*staged_transaction_columns())
 
 
+def valid_transaction_rows(df: DataFrame) -> DataFrame:
+    """Valid dated source transactions in staging form, repeats kept.
+
+    Classification looks at one row at a time, so these rows form the same
+    set as :func:`staged_transactions`; a comparison that groups whole rows
+    itself can skip the separate repeat-removal shuffle.
+    """
+    rows = df.select(*TRANSACTIONS.columns).where(F.col("transaction_dt").isNotNull())
+    return rows.where(transaction_reject_rule().isNull()).select(*staged_transaction_columns())
+
+
 def rounded_rate(c: Column | str = "currency_with_div") -> Column:
     """Rate rounded to two decimals, halves away from zero."""
     col = F.col(c) if isinstance(c, str) else c

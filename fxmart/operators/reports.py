@@ -157,6 +157,8 @@ def changed_days(new_staged: DataFrame, old_staged: DataFrame) -> DataFrame:
 
     Both sides are tagged and grouped by the whole row in one shuffle; a
     row present on one side only counts as added or removed for its day.
+    Repeats on either side count once, so ``new_staged`` may hold them
+    (see :func:`fxmart.operators.quality.valid_transaction_rows`).
     """
     cols = TRANSACTIONS.columns
     tagged = new_staged.select(*cols, F.lit(1).alias("_new"), F.lit(0).alias("_old")).unionByName(

@@ -572,7 +572,7 @@ def refused_rate_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def changed_days(spark: SparkSession, folder: str) -> DataFrame:
     """Data days whose staged rows differ from what the source now holds."""
-    return reports.changed_days(quality.staged_transactions(_src(spark, folder)), _staged_tx(spark, folder))
+    return reports.changed_days(quality.valid_transaction_rows(_src(spark, folder)), _staged_tx(spark, folder))
 
 
 def mart_diff(spark: SparkSession, folder: str) -> DataFrame:
