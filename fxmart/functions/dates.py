@@ -70,3 +70,16 @@ def in_days(ts: Column | str, first_day: str | dt.date, last_day: str | dt.date)
 def on_day(ts: Column | str, day: str | dt.date) -> Column:
     """Rows whose timestamp falls on calendar ``day``."""
     return in_days(ts, day, day)
+
+
+def on_days(ts: Column | str, days) -> Column:
+    """Rows whose timestamp falls on one of ``days`` (not empty).
+
+    The covering range reaches the reader as a pushed filter; the exact day
+    list is added only when the days have gaps.
+    """
+    days = sorted({as_date(d) for d in days})
+    cond = in_days(ts, days[0], days[-1])
+    if len(days) != (days[-1] - days[0]).days + 1:
+        cond = cond & day_of(ts).isin(days)
+    return cond

@@ -222,6 +222,7 @@ __all__ = [
     "line_reject_summary",
     "load_reconciliation",
     "mart_diff",
+    "mart_snapshot_diff",
     "rate_coverage_gaps",
     "rate_fanout",
     "reject_summary",

@@ -575,9 +575,25 @@ def changed_days(spark: SparkSession, folder: str) -> DataFrame:
     return reports.changed_days(quality.valid_transaction_rows(_src(spark, folder)), _staged_tx(spark, folder))
 
 
+def _metrics_on_days_of(spark: SparkSession, folder: str, stored: DataFrame) -> DataFrame:
+    """Fresh mart rows for the days ``stored`` holds, from those days' inputs only.
+
+    A day's metrics depend on that day's transactions and rates alone, so
+    the inputs are cut to the stored days (a short list of dates reaches the
+    driver) before anything is computed.
+    """
+    days = sorted(r[0] for r in stored.select("date_update").distinct().collect() if r[0] is not None)
+    if not days:
+        return global_metrics(spark, folder).limit(0)
+    tx = quality.staged_transactions(_src(spark, folder).where(dates.on_days("transaction_dt", days)))
+    rates = quality.staged_rates(_rates(spark, folder).where(dates.on_days("date_update", days)))
+    return metrics.global_metrics(tx, rates)
+
+
 def mart_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Fresh metrics against the stored mart, per day and currency, on the stored days."""
-    return reports.mart_diff(global_metrics(spark, folder), read_input(spark, folder, "mart_prior"))
+    stored = read_input(spark, folder, "mart_prior")
+    return reports.mart_diff(_metrics_on_days_of(spark, folder, stored), stored)
 
 
 def mart_rerun_diff(
@@ -602,5 +618,6 @@ def mart_rerun_diff(
 
 def stale_mart_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Stored mart rows that an upsert keeps although their group no longer exists."""
-    return reports.stale_mart_groups(global_metrics(spark, folder), read_input(spark, folder, "mart_prior"))
+    stored = read_input(spark, folder, "mart_prior")
+    return reports.stale_mart_groups(_metrics_on_days_of(spark, folder, stored), stored)
 
