@@ -13,6 +13,8 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from fxmart import queries
 from fxmart.operators import metrics
 from fxmart.operators.quality import KeyViolation
@@ -114,3 +116,15 @@ def test_hot_sender_is_collapsed_before_the_shuffle(spark):
         assert r.cnt_accounts_make_transactions == len(senders)
         avg = (total.quantize(Decimal("0.01")) / len(senders)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         assert r.avg_transactions_per_account == avg
+
+
+def test_load_checks_read_two_columns_of_the_work_table(spark):
+    plan = staging.plan_transaction_load(read_input(spark, data_dir("sf0.001"), "txn_source"), ["2022-10-05"])
+    try:
+        work = spark.read.parquet(plan.work_path)
+        check = plan_text(work.groupBy("day").agg(F.max(F.col("reason").isNull().cast("int"))))
+        assert "ReadSchema: struct<day:date,reason:string>" in check
+        staged = plan_text(plan.staged)
+        assert "IsNull(reason)" in staged
+    finally:
+        plan.release()
