@@ -12,7 +12,6 @@ import uuid
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from fxmart import queries
