@@ -63,7 +63,11 @@ def work_table(df: DataFrame, prefix: str = "work") -> tuple[DataFrame, str]:
     """
     spark = df.sparkSession
     path = os.path.join(shared_work_dir(spark), f"{prefix}-{uuid.uuid4().hex[:12]}")
-    df.write.parquet(path)
+    try:
+        df.write.parquet(path)
+    except Exception:
+        remove_work_table(spark, path)
+        raise
     return spark.read.schema(df.schema).parquet(path), path
 
 
