@@ -15,12 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxmart.llm.common import saved
 from fxmart.llm.words import Words, pieces, run_hashes, split_words
 from fxmart.plans.warehouse import work_table
 
 # Words are counted by this many hash values, which bounds the table that every task holds.
 RARITY_BITS = 17
 BUCKET = np.uint64((1 << RARITY_BITS) - 1)
+# Bits of the filter that narrows the lines whose sets are compared.
+FILTER_SIZE = 1 << 22
 
 
 def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -87,36 +90,51 @@ def _sketches(texts: DataFrame, counts: np.ndarray, least: float) -> DataFrame:
 
 
 def _candidates(lines: DataFrame, least: float) -> DataFrame:
-    """Pairs of an earlier and a later line that share a rare word and may be similar enough."""
-    a = lines.select(F.col("line").alias("a"), F.col("first").alias("a_first"), F.col("size").alias("m"), F.posexplode("rarest").alias("i", "word"))
-    b = a.toDF("b", "b_first", "n", "j", "word")
+    """Pairs of lines that share a rare word and may be similar enough."""
+    a = lines.select(F.col("line").alias("a"), F.col("size").alias("m"), F.posexplode("rarest").alias("i", "word"))
+    b = a.toDF("b", "n", "j", "word")
     shared = F.ceil(least / (1 + least) * (F.col("m") + F.col("n")) - 1e-9)
-    possible = 1 + F.least("i", "j") + F.least(F.col("m") - F.col("i"), F.col("n") - F.col("j")) - 1
-    return (
-        a.join(b, "word")
-        .where((F.col("a_first") < F.col("b_first")) & (F.least("m", "n") >= least * F.greatest("m", "n") - 1e-9) & (possible >= shared))
-        .select("a", "b", "a_first", "b_first")
-        .distinct()
-    )
+    possible = F.least("i", "j") + F.least(F.col("m") - F.col("i"), F.col("n") - F.col("j"))
+    alike = F.least("m", "n") >= least * F.greatest("m", "n") - 1e-9
+    return a.join(b, "word").where((F.col("a") < F.col("b")) & alike & (possible >= shared)).select("a", "b").distinct()
+
+
+def _filter_bits(wanted: DataFrame) -> np.ndarray:
+    """Which low bits of line hashes are wanted: a filter of fixed size that lets all wanted lines pass."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(FILTER_SIZE, bool)
+        for b in batches:
+            bits[b.column(0).to_numpy() & (FILTER_SIZE - 1)] = True
+        yield pa.record_batch([pa.array([np.packbits(bits).tobytes()])], names=["bits"])
+
+    total = np.zeros(FILTER_SIZE // 8, np.uint8)
+    for r in wanted.coalesce(8).mapInArrow(run, "bits binary").toLocalIterator():
+        total |= np.frombuffer(r.bits, np.uint8)
+    return np.unpackbits(total).astype(bool)
 
 
 def _sets(texts: DataFrame, wanted: DataFrame, counts: np.ndarray) -> DataFrame:
-    """``line`` and its ``words`` for the ``wanted`` lines, each given with a document that holds it."""
+    """``line``, the place where it occurs ``first`` and its ``words``, for the ``wanted`` lines."""
+    passing = _filter_bits(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in pieces(batches, 0):
-            text_of, _, at, hashes = line_sets(split_words(b.column(0)), counts)
+        for b in pieces(batches, 1):
+            text_of, number, at, hashes = line_sets(split_words(b.column(1)), counts)
             if not len(text_of):
                 continue
             ids = run_hashes(hashes, at[:-1], at[1:]).view(np.int64)
-            asked = b.column(1).flatten().to_numpy()
-            hit = np.flatnonzero(np.isin(ids, asked))
+            hit = np.flatnonzero(passing[ids & (FILTER_SIZE - 1)])
             words = [hashes[at[i] : at[i + 1]].view(np.int64) for i in hit]
-            yield pa.record_batch([pa.array(ids[hit]), pa.array(words, pa.list_(pa.int64()))], names=["line", "words"])
+            yield pa.record_batch(
+                [pa.array(ids[hit]), b.column(0).take(pa.array(text_of[hit])), number[hit].astype(np.int32), pa.array(words, pa.list_(pa.int64()))],
+                names=["line", "doc", "number", "words"],
+            )
 
-    held = wanted.groupBy("doc").agg(F.collect_set("line").alias("lines"))
-    found = texts.join(held, "doc").select("text", "lines").mapInArrow(run, "line bigint, words array<bigint>")
-    return found.groupBy("line").agg(F.first("words").alias("words"))
+    kind = texts.schema["doc"].dataType.simpleString()
+    found = texts.mapInArrow(run, f"line bigint, doc {kind}, number int, words array<bigint>")
+    once = found.groupBy("line").agg(F.min(F.struct("doc", "number")).alias("first"), F.first("words").alias("words"))
+    return once.join(wanted, "line", "left_semi")
 
 
 def with_first_lines(docs: DataFrame, key: str, text: str, least: float = 0.8) -> DataFrame:
@@ -132,14 +150,15 @@ def with_first_lines(docs: DataFrame, key: str, text: str, least: float = 0.8) -
     once = sketches.groupBy("line").agg(F.min(F.struct("doc", "number")).alias("first"), F.first("size").alias("size"), F.first("rarest").alias("rarest"))
     lines, _ = work_table(once, "lines")
 
-    pairs = _candidates(lines, least)
-    wanted = pairs.select(F.col("a").alias("line"), F.col("a_first.doc").alias("doc")).union(pairs.select("b", "b_first.doc"))
-    sets = _sets(texts, wanted, counts)
-    both = pairs.select("a", "b").join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    pairs = saved(_candidates(lines, least))
+    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
+    sets = saved(_sets(texts, wanted, counts))
+    both = pairs.join(sets.toDF("a", "a_first", "x"), "a").join(sets.toDF("b", "b_first", "y"), "b")
     common = F.size(F.array_intersect("x", "y"))
     similar = both.where(common >= least * (F.size("x") + F.size("y") - common) - 1e-9)
+    later = similar.select(F.when(F.col("a_first") < F.col("b_first"), F.col("b")).otherwise(F.col("a")).alias("line"))
 
-    stay = lines.join(similar.select(F.col("b").alias("line")).distinct(), "line", "left_anti")
+    stay = lines.select("line", "first").join(later.distinct(), "line", "left_anti")
     stay = stay.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list("first.number").alias("first_lines"))
     whole = docs.withColumn("doc of line", F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("hash")))
     joined = whole.join(stay.withColumnRenamed("doc", "doc of line"), "doc of line", "left")
