@@ -95,7 +95,7 @@ def _candidates(texts: DataFrame, size: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in pieces(batches, 1):
+        for b in pieces((b.filter(b.column(2).is_valid()) for b in batches), 1):
             w = split_words(b.column(1))
             asked = b.column(2)
             known = np.unique(asked.flatten().to_numpy(zero_copy_only=False)).view(np.uint64)
@@ -142,12 +142,16 @@ def with_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     shared = saved(chosen.groupBy("phrase").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("phrase"))
     asked = saved(chosen.join(shared, "phrase").groupBy("doc").agg(F.collect_set("phrase").alias("phrases")))
 
-    found = saved(_candidates(texts.join(asked, "doc"), size))
-    each = found.where("phrase is not null").repartition("phrase").select("phrase", "doc", "start", F.posexplode("hashes").alias("i", "passage"))
-    least = F.min("doc").over(W.partitionBy("phrase", "passage"))
-    across = each.withColumn("least", least).where("least < doc").select("doc", (F.col("start") + F.col("i")).alias("start"), F.lit(1).alias("n"))
-    within = found.where("phrase is null").select("doc", "start", "n")
-    repeats = across.union(within).groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("repeats"))
+    # Both joins shuffle the same rows, so Spark moves the texts once.
+    found = _candidates(texts.join(asked, "doc", "left"), size)
+    # Runs known to repeat have no hashes to compare, and are spread over all tasks.
+    group = F.coalesce("phrase", F.xxhash64("doc", "start")).alias("phrase")
+    each = found.select(group, "doc", "start", "n", "hashes").repartition("phrase")
+    each = each.select("phrase", "doc", "start", "n", F.posexplode_outer("hashes").alias("i", "passage"))
+    each = each.withColumn("least", F.min("doc").over(W.partitionBy("phrase", "passage")))
+    known = F.col("passage").isNull()
+    runs = F.struct((F.col("start") + F.coalesce("i", F.lit(0))).alias("start"), F.when(known, F.col("n")).otherwise(1).alias("n"))
+    repeats = each.where(known | (F.col("least") < F.col("doc"))).groupBy("doc").agg(F.collect_list(runs).alias("repeats"))
     return texts.join(repeats, "doc", "left").withColumnsRenamed({"doc": key})
 
 
