@@ -103,14 +103,14 @@ def search(column: pa.Array, index: ItemIndex, least: float) -> dict[tuple[int,
     return found
 
 
-def _item_blocks(items: DataFrame, item_key: str, item_text: str) -> Iterator[tuple[list, ItemIndex]]:
+def _item_blocks(items: DataFrame, item_key: str, item_text: str) -> Iterator[tuple[pa.ChunkedArray, ItemIndex]]:
     """The items' keys and index, in blocks of bounded text."""
     rows = items.select(item_key, item_text)
     chars = rows.select(F.sum(F.length(item_text))).first()[0] or 0
     blocks = 1 + chars // BLOCK_CHARS
     for b in range(blocks):
-        own = rows.where(F.pmod(F.xxhash64(item_text), F.lit(blocks)) == b).collect()
-        yield [r[0] for r in own], index_items([r[1] for r in own])
+        own = rows.where(F.pmod(F.xxhash64(item_text), F.lit(blocks)) == b).toArrow()
+        yield own.column(0), index_items(own.column(1).to_pylist())
 
 
 def find_items(
@@ -126,14 +126,14 @@ def find_items(
     kinds = docs.schema[key].dataType.simpleString(), items.schema[item_key].dataType.simpleString()
     schema = f"`{key}` {kinds[0]}, item {kinds[1]}, containment double"
 
-    def finder(names: list, index: ItemIndex):
+    def finder(names: pa.ChunkedArray, index: ItemIndex):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for b in pieces(batches, 1):
                 found = search(b.column(1), index, least)
                 if found:
-                    of = [names[i] for _, i in found]
+                    of = names.take(pa.array([i for _, i in found])).combine_chunks()
                     yield pa.record_batch(
-                        [b.column(0).take(pa.array([r for r, _ in found])), pa.array(of), pa.array(list(found.values()))],
+                        [b.column(0).take(pa.array([r for r, _ in found])), of, pa.array(list(found.values()))],
                         names=[key, "item", "containment"],
                     )
 
