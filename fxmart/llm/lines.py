@@ -2,8 +2,9 @@
 
 A line is the set of its words.  Words are ordered by rarity, so two lines
 that are similar enough share one of their first, rarest words.  Lines that
-share such a word are compared if their lengths and the places of the word
-still allow the similarity; the sets of those that remain decide.
+share such a word are compared if their lengths, the places of the word and a
+bitmap of each set still allow the similarity; the sets of those that remain
+decide.
 """
 
 from __future__ import annotations
@@ -83,20 +84,26 @@ def _sketches(texts: DataFrame, counts: np.ndarray, least: float) -> DataFrame:
             ends = np.cumsum(prefix)
             words = hashes[np.repeat(at[:-1] - (ends - prefix), prefix) + np.arange(ends[-1])].astype(np.uint32).view(np.int32)
             rarest = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(words))
-            yield pa.record_batch([pa.array(ids), b.column(0).take(pa.array(text_of)), number.astype(np.int32), sizes.astype(np.int32), rarest], names=["line", "doc", "number", "size", "rarest"])
+            # Two such bitmaps differ in at most as many bits as their sets differ in words.
+            bitmap = np.bitwise_xor.reduceat(np.uint64(1) << (hashes >> np.uint64(58)), at[:-1]).view(np.int64)
+            yield pa.record_batch(
+                [pa.array(ids), b.column(0).take(pa.array(text_of)), number.astype(np.int32), sizes.astype(np.int32), bitmap, rarest],
+                names=["line", "doc", "number", "size", "bitmap", "rarest"],
+            )
 
     kind = texts.schema["doc"].dataType.simpleString()
-    return texts.mapInArrow(run, f"line bigint, doc {kind}, number int, size int, rarest array<int>")
+    return texts.mapInArrow(run, f"line bigint, doc {kind}, number int, size int, bitmap bigint, rarest array<int>")
 
 
 def _candidates(lines: DataFrame, least: float) -> DataFrame:
     """Pairs of lines that share a rare word and may be similar enough."""
-    a = lines.select(F.col("line").alias("a"), F.col("size").alias("m"), F.posexplode("rarest").alias("i", "word"))
-    b = a.toDF("b", "n", "j", "word")
+    a = lines.select(F.col("line").alias("a"), F.col("size").alias("m"), F.col("bitmap").alias("p"), F.posexplode("rarest").alias("i", "word"))
+    b = a.toDF("b", "n", "q", "j", "word")
     shared = F.ceil(least / (1 + least) * (F.col("m") + F.col("n")) - 1e-9)
     possible = F.least("i", "j") + F.least(F.col("m") - F.col("i"), F.col("n") - F.col("j"))
     alike = F.least("m", "n") >= least * F.greatest("m", "n") - 1e-9
-    return a.join(b, "word").where((F.col("a") < F.col("b")) & alike & (possible >= shared)).select("a", "b").distinct()
+    differing = F.bit_count(F.col("p").bitwiseXOR(F.col("q"))) <= F.col("m") + F.col("n") - 2 * shared
+    return a.join(b, "word").where((F.col("a") < F.col("b")) & differing & alike & (possible >= shared)).select("a", "b").distinct()
 
 
 def _filter_bits(wanted: DataFrame) -> np.ndarray:
@@ -147,7 +154,8 @@ def with_first_lines(docs: DataFrame, key: str, text: str, least: float = 0.8) -
     texts = _texts(docs, key, text)
     counts = word_counts(texts)
     sketches = _sketches(texts, counts, least)
-    once = sketches.groupBy("line").agg(F.min(F.struct("doc", "number")).alias("first"), F.first("size").alias("size"), F.first("rarest").alias("rarest"))
+    same = [F.first(c).alias(c) for c in ("size", "bitmap", "rarest")]
+    once = sketches.groupBy("line").agg(F.min(F.struct("doc", "number")).alias("first"), *same)
     lines, _ = work_table(once, "lines")
 
     pairs = saved(_candidates(lines, least))
