@@ -132,10 +132,12 @@ def parse_timestamp(field: Column) -> Column:
 def parse_decimal(field: Column, precision: int, scale: int, max_fraction: int | None = None) -> Column:
     """Exact decimal from an extract field; NULL when the text is not a plain decimal.
 
-    With ``max_fraction`` set, more fraction digits than that fail instead of
-    being rounded.
+    With ``max_fraction`` set, more fraction digits than that fail; without
+    it, any number of digits is read and those past ``scale`` are cut off.
     """
     ok = field.rlike(DECIMAL_PATTERN)
+    if max_fraction is None:
+        field = F.regexp_replace(field, rf"^(-?[0-9]+\.[0-9]{{{scale}}})[0-9]+$", "$1")
     if max_fraction is not None:
         frac = F.coalesce(F.length(F.substring_index(field, ".", -1)) * (F.instr(field, ".") > 0).cast("int"), F.lit(0))
         ok = ok & (frac <= max_fraction)

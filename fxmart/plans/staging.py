@@ -323,8 +323,8 @@ def rate_line_rule() -> Column:
     )
 
 
-# Rates in staging loads are read exactly with up to 18 decimals, then rounded to 2.
-STAGING_RATE_LINES = RATE_LINES.with_parse(38, 18, 18)
+# Staging rounds rates to 2 decimals, halves away from zero, which the third decimal decides; later ones are cut off.
+STAGING_RATE_LINES = RATE_LINES.with_parse(38, 3, None)
 
 
 def classify_rate_lines(lines: DataFrame, per: str = "day") -> DataFrame:
@@ -336,15 +336,14 @@ def classify_rate_lines(lines: DataFrame, per: str = "day") -> DataFrame:
 def plan_rate_lines_load(lines: DataFrame, days: Iterable[dt.date | str]) -> LoadPlan:
     """Plan a bulk load of rate files for ``days``; a day with a repeated key is refused.
 
-    Accepted lines that parse to the same values count once; two accepted
-    lines with one key but different rates refuse their day.
+    Equal lines count once; two different accepted lines with one key refuse
+    their day, even if they spell the same rate.
     """
     days = _days(days)
     classified, path = work_table(classify_rate_lines(_restrict_files(lines, days)), "load-rate-lines")
     accepted = (
         classified.where(F.col("reason").isNull())
         .select("date_update", "currency_code", "currency_code_with", "currency_with_div", "day")
-        .distinct()
     )
     refused = {r["day"]: "repeated rate key" for r in rate_key_conflicts(accepted).select("day").distinct().collect()}
     ok_days = [d for d in days if d not in refused]

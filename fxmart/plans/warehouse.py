@@ -4,9 +4,9 @@ A :class:`Warehouse` is one catalog database holding the staging tables, the
 rejects table, the mart and the run log.  Days are replaced with Spark's
 dynamic partition overwrite: new files are written to a staging folder and
 swapped in per partition at commit, so a failed job leaves the old day
-readable, and other days are never touched.  The overwrite mode is set for
-the duration of each write and restored afterwards, because the session
-belongs to the caller.  Requested days that receive no rows are dropped with
+readable, and other days are never touched.  The overwrite mode is an option
+of each table, so neither another session nor a job running beside the load
+can change it.  Requested days that receive no rows are dropped with
 ``ALTER TABLE ... DROP PARTITION``, which Spark applies to its managed files.
 """
 
@@ -17,8 +17,7 @@ import os
 import re
 import tempfile
 import uuid
-from contextlib import contextmanager
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +28,8 @@ from fxmart.schemas import MART, RATES, RATES_BY_TIME, REJECTS, RUN_LOG, TRANSAC
 ALL_TABLES = (TRANSACTIONS, RATES, RATES_BY_TIME, MART, REJECTS, RUN_LOG)
 # Derived copies kept in step with a table; recreating the table recreates them too.
 COPIES = {RATES.name: (RATES_BY_TIME,)}
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+# Kept with each table, so an overwrite replaces only the days it writes, whatever the writing session's settings.
+_OVERWRITE_DAYS = "OPTIONS (partitionOverwriteMode 'dynamic')"
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -84,17 +84,6 @@ def remove_work_table(spark: SparkSession, path: str) -> None:
     jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
 
 
-@contextmanager
-def dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
-    """Dynamic partition overwrite for the writes inside the block, then the caller's mode again."""
-    old = spark.conf.get(_OVERWRITE_MODE, "static")
-    spark.conf.set(_OVERWRITE_MODE, "dynamic")
-    try:
-        yield
-    finally:
-        spark.conf.set(_OVERWRITE_MODE, old)
-
-
 def _ddl_type(t) -> str:
     return t.simpleString()
 
@@ -143,7 +132,7 @@ class Warehouse:
         types.update({p: t for p, t in spec.partition_types.items() if p not in types})
         cols = ", ".join(f"{_quote(c)} {_ddl_type(types[c])}" for c in self.stored_columns(spec))
         parts = ", ".join(_quote(p) for p in spec.partition)
-        return f"CREATE TABLE IF NOT EXISTS {self.qualified(spec)} ({cols}) USING parquet PARTITIONED BY ({parts})"
+        return f"CREATE TABLE IF NOT EXISTS {self.qualified(spec)} ({cols}) USING parquet {_OVERWRITE_DAYS} PARTITIONED BY ({parts})"
 
     def create_table(self, spec: TableSpec) -> None:
         self.spark.sql(self._table_ddl(spec))
@@ -206,8 +195,7 @@ class Warehouse:
         return rows.sortWithinPartitions(*order)
 
     def _insert(self, spec: TableSpec, df: DataFrame, overwrite: bool = True, n_partitions: int | None = None) -> None:
-        with dynamic_overwrite(self.spark):
-            self._layout(spec, df, n_partitions).write.insertInto(self.qualified(spec), overwrite=overwrite)
+        self._layout(spec, df, n_partitions).write.insertInto(self.qualified(spec), overwrite=overwrite)
 
     def append(self, spec: TableSpec, df: DataFrame, n_partitions: int | None = None) -> None:
         """Add rows to their partitions without replacing anything."""

@@ -2,7 +2,7 @@ rate_line_rows AS (
   SELECT CAST(regexp_extract(file_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})(/[^/]*|[.][^/.]*)$', 1) AS DATE) AS day, line, min(file_name) AS file_name
   FROM rate_lines GROUP BY 1, 2),
 rate_line_ok AS (
-  SELECT DISTINCT p.date_update, p.currency_code, p.currency_code_with, p.currency_with_div, r.day
+  SELECT p.date_update, p.currency_code, p.currency_code_with, p.currency_with_div, r.day
   FROM rate_line_rows r JOIN (SELECT DISTINCT ON (file_name, line) * FROM rate_lines_exact) p
     ON p.file_name = r.file_name AND p.line = r.line
   WHERE p.ok AND p.date_update IS NOT NULL AND p.currency_code IS NOT NULL AND p.currency_code_with IS NOT NULL

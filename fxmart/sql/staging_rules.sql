@@ -140,7 +140,7 @@ rate_lines_exact_values AS (
     CASE WHEN f[1] = '\N' THEN NULL WHEN regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?') THEN TRY_CAST(f[1] AS TIMESTAMP) END AS _v1,
     CASE WHEN f[2] = '\N' THEN NULL WHEN regexp_full_match(f[2], '-?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS _v2,
     CASE WHEN f[3] = '\N' THEN NULL WHEN regexp_full_match(f[3], '-?[0-9]+') THEN TRY_CAST(f[3] AS BIGINT) END AS _v3,
-    CASE WHEN f[4] = '\N' THEN NULL WHEN regexp_full_match(f[4], '-?[0-9]+([.][0-9]+)?') AND CASE WHEN strpos(f[4], '.') > 0 THEN length(split_part(f[4], '.', 2)) ELSE 0 END <= 18 THEN TRY_CAST(f[4] AS DECIMAL(38,18)) END AS _v4
+    CASE WHEN f[4] = '\N' THEN NULL WHEN regexp_full_match(f[4], '-?[0-9]+([.][0-9]+)?') THEN TRY_CAST(regexp_replace(f[4], '^(-?[0-9]+[.][0-9]{3})[0-9]+$', '\1') AS DECIMAL(38,3)) END AS _v4
   FROM rate_lines_exact_split),
 rate_lines_exact_ruled AS (
   SELECT *, CASE WHEN len(f) <> 4 THEN 'fields' WHEN (f[1] <> '\N' AND _v1 IS NULL) OR (f[2] <> '\N' AND _v2 IS NULL) OR (f[3] <> '\N' AND _v3 IS NULL) OR (f[4] <> '\N' AND _v4 IS NULL) THEN 'parse' END AS parse_rule FROM rate_lines_exact_values),
