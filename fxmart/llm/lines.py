@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxmart.llm.common import saved
 from fxmart.llm.words import Words, pieces, run_hashes, split_words
 from fxmart.plans.warehouse import work_table
 
@@ -84,26 +83,34 @@ def _sketches(texts: DataFrame, counts: np.ndarray, least: float) -> DataFrame:
             ends = np.cumsum(prefix)
             words = hashes[np.repeat(at[:-1] - (ends - prefix), prefix) + np.arange(ends[-1])].astype(np.uint32).view(np.int32)
             rarest = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(words))
-            # Two such bitmaps differ in at most as many bits as their sets differ in words.
-            bitmap = np.bitwise_xor.reduceat(np.uint64(1) << (hashes >> np.uint64(58)), at[:-1]).view(np.int64)
+            # A bitmap of 128 bits in two halves; two of them differ in at most as many bits as their sets differ in words.
+            bit = np.uint64(1) << (hashes >> np.uint64(57) & np.uint64(63))
+            upper = hashes >> np.uint64(63) == 1
+            low, high = (np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), at[:-1]).view(np.int64) for half in (~upper, upper))
             yield pa.record_batch(
-                [pa.array(ids), b.column(0).take(pa.array(text_of)), number.astype(np.int32), sizes.astype(np.int32), bitmap, rarest],
-                names=["line", "doc", "number", "size", "bitmap", "rarest"],
+                [pa.array(ids), b.column(0).take(pa.array(text_of)), number.astype(np.int32), sizes.astype(np.int32), low, high, rarest],
+                names=["line", "doc", "number", "size", "low", "high", "rarest"],
             )
 
     kind = texts.schema["doc"].dataType.simpleString()
-    return texts.mapInArrow(run, f"line bigint, doc {kind}, number int, size int, bitmap bigint, rarest array<int>")
+    return texts.mapInArrow(run, f"line bigint, doc {kind}, number int, size int, low bigint, high bigint, rarest array<int>")
 
 
 def _candidates(lines: DataFrame, least: float) -> DataFrame:
     """Pairs of lines that share a rare word and may be similar enough."""
-    a = lines.select(F.col("line").alias("a"), F.col("size").alias("m"), F.col("bitmap").alias("p"), F.posexplode("rarest").alias("i", "word"))
-    b = a.toDF("b", "n", "q", "j", "word")
+
+    def words(line: str, size: str, low: str, high: str, place: str) -> DataFrame:
+        # Both sides have one form, so that Spark shuffles their rows once and reads them twice.
+        renamed = [F.col(c).alias(name) for c, name in (("line", line), ("size", size), ("low", low), ("high", high))]
+        return lines.select(*renamed, F.posexplode("rarest").alias(place, "word"))
+
     shared = F.ceil(least / (1 + least) * (F.col("m") + F.col("n")) - 1e-9)
     possible = F.least("i", "j") + F.least(F.col("m") - F.col("i"), F.col("n") - F.col("j"))
     alike = F.least("m", "n") >= least * F.greatest("m", "n") - 1e-9
-    differing = F.bit_count(F.col("p").bitwiseXOR(F.col("q"))) <= F.col("m") + F.col("n") - 2 * shared
-    return a.join(b, "word").where((F.col("a") < F.col("b")) & differing & alike & (possible >= shared)).select("a", "b").distinct()
+    differing = F.bit_count(F.col("p").bitwiseXOR(F.col("q"))) + F.bit_count(F.col("r").bitwiseXOR(F.col("s")))
+    met = words("a", "m", "p", "r", "i").join(words("b", "n", "q", "s", "j"), "word")
+    near = alike & (possible >= shared) & (differing <= F.col("m") + F.col("n") - 2 * shared)
+    return met.where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
 def _filter_bits(wanted: DataFrame) -> np.ndarray:
@@ -154,13 +161,13 @@ def with_first_lines(docs: DataFrame, key: str, text: str, least: float = 0.8) -
     texts = _texts(docs, key, text)
     counts = word_counts(texts)
     sketches = _sketches(texts, counts, least)
-    same = [F.first(c).alias(c) for c in ("size", "bitmap", "rarest")]
+    same = [F.first(c).alias(c) for c in ("size", "low", "high", "rarest")]
     once = sketches.groupBy("line").agg(F.min(F.struct("doc", "number")).alias("first"), *same)
     lines, _ = work_table(once, "lines")
 
-    pairs = saved(_candidates(lines, least))
-    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
-    sets = saved(_sets(texts, wanted, counts))
+    pairs, _ = work_table(_candidates(lines, least), "line-pairs")
+    wanted, _ = work_table(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "paired-lines")
+    sets, _ = work_table(_sets(texts, wanted, counts), "line-sets")
     both = pairs.join(sets.toDF("a", "a_first", "x"), "a").join(sets.toDF("b", "b_first", "y"), "b")
     common = F.size(F.array_intersect("x", "y"))
     similar = both.where(common >= least * (F.size("x") + F.size("y") - common) - 1e-9)
