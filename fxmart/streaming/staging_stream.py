@@ -7,7 +7,9 @@ day partitions it touches: rows already staged (or already quarantined) are
 removed with an anti-join against those partitions, and only the remainder
 is appended.  Because the merge is idempotent, a micro-batch replayed after
 a failure or restart adds nothing twice, and no watermark is needed: no late
-row is ever dropped.  The warehouse tables are the state; the streaming
+row is ever dropped.  The mart is refreshed for every day a batch holds valid
+rows of, staged before or not, so a replay also finishes a batch that stopped
+between staging and the mart.  The warehouse tables are the state; the streaming
 checkpoint only records which files were read.
 """
 
@@ -22,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fxmart.operators.metrics import global_metrics
 from fxmart.operators.quality import classify_transactions, staged_transaction_columns
 from fxmart.plans.mart import merge_into_mart
-from fxmart.plans.staging import TRANSACTIONS_SOURCE, _reject_rows
+from fxmart.plans.staging import TRANSACTIONS_SOURCE, _day_counts, _reject_rows
 from fxmart.plans.warehouse import Warehouse
 from fxmart.schemas import BASE_CURRENCY, REJECTS, TRANSACTIONS, TRANSACTIONS_SCHEMA
 from fxmart.sources.delimited import TRANSACTION_LINES, format_line
@@ -42,10 +44,11 @@ def read_transaction_stream(spark: SparkSession, folder: str, max_files_per_trig
 
 
 def stage_batch(wh: Warehouse, batch: DataFrame) -> list[dt.date]:
-    """Merge one batch of source rows into staging and rejects; returns the days that gained staged rows."""
+    """Merge one batch of source rows into staging and rejects; returns the days of its valid rows, new or not."""
     classified = classify_transactions(batch).persist()
     try:
-        days = sorted(r[0] for r in classified.select("day").distinct().collect())
+        valid_days, reject_days = _day_counts(classified, "day", F.col("reason").isNull())
+        days = sorted(valid_days | reject_days)
         if not days:
             return []
         staged = classified.where(F.col("reason").isNull()).select(*staged_transaction_columns(), "day").distinct()
@@ -64,7 +67,7 @@ def stage_batch(wh: Warehouse, batch: DataFrame) -> list[dt.date]:
         new_rejects = rejects.join(old_rejects, ["raw_line", "source_table", "load_day"], "left_anti")
         if new_rejects.take(1):
             wh.append(REJECTS, new_rejects, n_partitions=len(days))
-        return gained
+        return sorted(valid_days)
     finally:
         classified.unpersist()
 
@@ -87,7 +90,7 @@ def start_staging_stream(
 
 
 def refresh_batch(wh: Warehouse, batch: DataFrame, rates: DataFrame, base: int = BASE_CURRENCY) -> list[dt.date]:
-    """Stage one batch, then recompute and upsert the mart rows of the days it changed."""
+    """Stage one batch, then recompute and upsert the mart rows of the days it holds."""
     days = stage_batch(wh, batch)
     if days:
         tx = wh.read(TRANSACTIONS).where(F.col("day").isin(days))
@@ -107,7 +110,7 @@ def start_metrics_stream(
     """Keep staging and the mart current from a stream of source transactions.
 
     ``rates`` are staged-form rates with their ``day`` (read as a table);
-    each micro-batch recomputes the days it changed, with exact distinct
+    each micro-batch recomputes the days it holds, with exact distinct
     sender counts, and upserts their groups into the mart.
     """
     writer = stream.writeStream.option("checkpointLocation", checkpoint_location).foreachBatch(

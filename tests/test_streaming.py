@@ -7,8 +7,9 @@ import os
 import uuid
 
 from fxmart.plans.warehouse import Warehouse, shared_work_dir
-from fxmart.schemas import REJECTS, TRANSACTIONS, TRANSACTIONS_SCHEMA
-from fxmart.streaming.staging_stream import read_transaction_stream, start_staging_stream
+from fxmart.schemas import MART, RATES, REJECTS, TRANSACTIONS, TRANSACTIONS_SCHEMA
+from fxmart.streaming.extract_files import EXTRACT_LINES, ingest_batch
+from fxmart.streaming.staging_stream import read_transaction_stream, refresh_batch, stage_batch, start_staging_stream
 
 
 def row(n, day, amount=5, op=None):
@@ -36,3 +37,29 @@ def test_stream_stages_late_and_repeated_rows_once(spark):
     q = start_staging_stream(read_transaction_stream(spark, landing + "/*", max_files_per_trigger=1), wh, checkpoint)
     q.awaitTermination()
     assert wh.read(TRANSACTIONS).count() == 5
+
+
+def test_replay_fills_the_mart_after_a_stop_between_staging_and_mart(spark):
+    wh = Warehouse.scratch(spark)
+    # Made-up base-currency rows of one day.
+    batch = spark.createDataFrame([row(1, 1, 5), row(2, 1, 7)], TRANSACTIONS_SCHEMA)
+    stage_batch(wh, batch)
+    assert wh.read(MART).count() == 0
+    for _ in range(2):
+        refresh_batch(wh, batch, wh.read(RATES))
+        rows = wh.read(MART).collect()
+        assert [(r.date_update, r.amount_total, r.cnt_transactions) for r in rows] == [(dt.date(2022, 10, 1), 12, 2)]
+
+
+def test_replay_stages_extract_lines_recorded_before_a_stop(spark):
+    wh = Warehouse.scratch(spark)
+    wh.create_table(EXTRACT_LINES)
+    # A made-up file whose only line is rejected, so its day's load shows in the rejects.
+    lines = spark.createDataFrame(
+        [("transactions/2022-10-01/part.csv", None, "not a transaction")], "file_name string, line_no bigint, line string"
+    )
+    wh.append(EXTRACT_LINES, lines.selectExpr("*", "DATE'2022-10-01' AS day"))
+    for _ in range(2):
+        ingest_batch(wh, lines)
+        assert [r.raw_line for r in wh.read(REJECTS).collect()] == ["not a transaction"]
+        assert wh.read(EXTRACT_LINES).count() == 1
