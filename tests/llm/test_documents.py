@@ -219,6 +219,88 @@ def test_licences(spark):
     assert found[0].leftover_ids == ["apache2_use"]
 
 
+# Standard licence texts and notices in their usual line wrapping; the holders are made up for the test.
+MIT_TEXT = """Copyright (c) 2020 Jo Doe
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+BSD_TEXT = """Copyright (c) 2020, Jo Doe
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+GPL_NOTICE = """# This program is free software{} you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation{} either version {} of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details.
+"""
+
+
+def test_standard_licence_texts(spark):
+    expected = {
+        MIT_TEXT: ["MIT"],
+        BSD_TEXT: ["BSD-3-Clause"],
+        BSD_TEXT.replace(BSD_TEXT[BSD_TEXT.index("3. ") : BSD_TEXT.index("THIS")], ""): ["BSD-2-Clause"],
+        GPL_NOTICE.format(":", ",", 3): ["GPL-3.0"],
+        GPL_NOTICE.format(";", ";", 2): ["GPL-2.0"],
+        GPL_NOTICE.format(";", ";", 2.1).replace("General", "Lesser General"): ["LGPL-2.1"],
+        GPL_NOTICE.format(":", ",", 3).replace("General", "Affero General"): ["AGPL-3.0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": ["MPL-2.0"],
+        "This project is licensed under the MIT License": ["MIT"],
+        "This project is not licensed under the MIT License": [],
+        "// SPDX-License-Identifier: Apache-2.0 OR BSD-3-Clause\nint x;": ["Apache-2.0", "BSD-3-Clause"],
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0\nInternational License.": ["CC-BY-SA-4.0"],
+        "Licensed under either of <a href=\"LICENSE-APACHE\">Apache License, Version 2.0</a> or\n<a href=\"x\">MIT license</a>": ["Apache-2.0", "MIT"],
+    }
+    rows = spark.createDataFrame(list(enumerate(expected)), "doc_id int, text string")
+    found = {r.doc_id: r.licences for r in licences.find_licences(rows).collect()}
+    assert [found[i] for i in range(len(expected))] == list(expected.values())
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert simhash.near_duplicates(none).count() == 0
@@ -227,4 +309,5 @@ def test_empty_table(spark):
     assert sharding.shuffle_into_shards(none, "doc_id").count() == 0
     assert packing.pack(none, TOKENIZER).count() == 0
     assert personal.find_personal_data(none).count() == 0
+    assert licences.find_licences(none).count() == 0
     assert classifier.score_documents(none, none.withColumn("label", F.lit(1)), F.lit(True), "label").count() == 0
