@@ -4,7 +4,8 @@ Items are grouped by size.  For each size, documents are read as overlapping
 passages a little longer than the items, so an item is a large part of the
 passage that holds it however long the document is.  A passage is compared with
 the items that share one of its MinHash values, and the exact share of an
-item's word shingles that occur in the passage decides.
+item's word shingles that occur in the passage decides.  The smallest items
+are a small part of any passage, so each of their shingles is looked up instead.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ SHINGLE = 5
 SEEDS = mixed(np.arange(1, 25, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 # Item text searched for in one pass over the documents; a larger benchmark takes several.
 BLOCK_CHARS = 20_000_000
+# The smallest size class, whose shingles are looked up one by one.
+SMALLEST = 8
 
 
 def _shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
@@ -32,7 +35,10 @@ def _shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
 
 @dataclass
 class ItemIndex:
-    """Items by size class: sorted MinHash values, the item each belongs to, and which low bits occur in any."""
+    """Items by size class: sorted MinHash values, the item each belongs to, and which low bits occur in any.
+
+    The smallest class has the hashes of all shingles in place of MinHash values.
+    """
 
     shingles: list[set[tuple[bytes, ...]]]
     by_size: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -52,12 +58,13 @@ def index_items(texts: list[str | None]) -> ItemIndex:
         shingles.append(_shingles((column[i].as_py() or "").encode().split()))
         own = hashes[text_of == i] if len(shingles[i]) else hashes[:0]
         if len(own):
-            size = max(8, 1 << int(len(own) - 1).bit_length())
-            keys.setdefault(size, []).append([mixed(own ^ s).min() for s in SEEDS])
-            items.setdefault(size, []).append(i)
+            size = max(SMALLEST, 1 << int(len(own) - 1).bit_length())
+            values = np.unique(own) if size == SMALLEST else np.array([mixed(own ^ s).min() for s in SEEDS])
+            keys.setdefault(size, []).append(values)
+            items.setdefault(size, []).append(np.full(len(values), i))
     by_size = {}
     for size in keys:
-        flat, owner = np.array(keys[size], np.uint64).ravel(), np.repeat(items[size], len(SEEDS))
+        flat, owner = np.concatenate(keys[size]), np.concatenate(items[size])
         order = np.argsort(flat)
         occurs = np.zeros(int(LOW_BITS) + 1, bool)
         occurs[flat & LOW_BITS] = True
@@ -79,9 +86,22 @@ def search(column: pa.Array, index: ItemIndex, least: float) -> dict[tuple[int,
     place = np.arange(len(at)) - np.repeat(first, np.diff(np.r_[first, len(at)]))
     for size in index.by_size:
         cuts[size] = np.flatnonzero(place % (size // 2) == 0)
+    if SMALLEST in index.by_size:
+        keys, owner, occurs = index.by_size[SMALLEST]
+        start = cuts[SMALLEST]
+        maybe = np.flatnonzero(occurs[hashes & LOW_BITS])
+        lo, hi = (np.searchsorted(keys, hashes[maybe], side) for side in ("left", "right"))
+        block = np.searchsorted(start, maybe, "right") - 1
+        for h in np.flatnonzero(hi > lo):
+            # The shingle stands in the passages that begin with its block or one of the two before it.
+            for b in range(max(0, block[h] - 2), block[h] + 1):
+                if text_of[start[b]] == text_of[maybe[h]]:
+                    candidates.update((int(start[b]), SMALLEST, int(i)) for i in owner[lo[h] : hi[h]])
     for seed in SEEDS:
         values = mixed(hashes ^ seed)
         for size, (keys, owner, occurs) in index.by_size.items():
+            if size == SMALLEST:
+                continue
             start = cuts[size]
             least_of, row = np.minimum.reduceat(values, start), text_of[start]
             block = least_of.copy()
@@ -119,8 +139,10 @@ def find_items(
 ) -> DataFrame:
     """``key``, ``item`` and ``containment`` for each document and benchmark item found in it.
 
-    Case is ignored.  Null and empty texts hold no item and are found nowhere;
-    repeated documents or items are reported as often as they occur.
+    Case is ignored.  Null and empty texts hold no item and are found nowhere,
+    and items of fewer than five words are left out: so few words occur in
+    texts that have nothing to do with the item.  Repeated documents or items
+    are reported as often as they occur.
     """
     rows = docs.select(F.col(key), F.col(text).cast("string").alias(f"{key} text"))
     kinds = docs.schema[key].dataType.simpleString(), items.schema[item_key].dataType.simpleString()
@@ -149,7 +171,7 @@ def find_items(
 def without_items(
     docs: DataFrame, items: DataFrame, text: str = "text", item_key: str = "item_id", item_text: str = "text", least: float = 0.8
 ) -> DataFrame:
-    """The documents in which no benchmark item is found, unchanged."""
+    """The documents in which no benchmark item is found, unchanged; items of fewer than five words are left out."""
     at = docs.columns.index(text)
 
     def cleaner(index: ItemIndex):

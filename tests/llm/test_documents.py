@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -160,6 +161,14 @@ def test_benchmark_items(spark, docs, texts):
     assert {r.doc_id for r in clean.collect()} == set(texts) - {d for d, _ in expected}
 
 
+def test_short_benchmark_items():
+    items = [prose(1000 + i, 5 + i % 5) for i in range(200)]
+    index = decontamination.index_items(items)
+    texts = [f"{prose(2000 + i, 40 + i % 7)} {x} {prose(3000 + i, 40)}" for i, x in enumerate(items)]
+    found = decontamination.search(pa.array(texts), index, 0.8)
+    assert {(i, i) for i in range(len(items))} <= set(found)
+
+
 def test_repeated_lines(docs, texts):
     seen, expected = [], {}
     for i, text in texts.items():
