@@ -101,6 +101,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 
 def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` without those that a document with a smaller key is linked to; rows with a null key stay."""
-    later = near_duplicates(docs, key, text, shingle, max_bits).where(F.col(key) > F.col("component_id"))
-    return docs.join(later.select(key), key, "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of linked documents, that with the smallest key; rows with a null key stay.
+
+    Rows are told apart by key and a hash of their text, so a key may stand on
+    several texts.  Of rows equal in both, one stays.
+    """
+    # Rows without a key come last, so that no other row gives way to them.
+    row = F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), F.xxhash64(text).alias("hash"))
+    linked = near_duplicates(docs.select(row.alias("row"), F.col(text).alias("text")), "row", "text", shingle, max_bits)
+    each = linked.where(~F.col("row.no_key")).groupBy("row").agg(F.first("component_id").alias("least"), F.count(F.lit(1)).alias("n"))
+    # Most rows stay as they are; only the copies of repeated ones have to meet.
+    stays = F.col("row") == F.col("least")
+    others = saved(each.where(~stays | (F.col("n") > 1)).select(F.col("row").alias("row of text"), stays.alias("stays")))
+    named = docs.withColumn("row of text", row)
+    single = named.join(others, "row of text", "left_anti")
+    repeated = named.join(others.where("stays"), "row of text", "left_semi").dropDuplicates(["row of text"])
+    return single.select(docs.columns).union(repeated.select(docs.columns))

@@ -141,6 +141,13 @@ def test_near_duplicates_against_all_pairs(docs, texts):
     assert {r.doc_id for r in simhash.keep_one(docs).collect()} == set(least.values())
 
 
+def test_near_duplicates_with_repeated_keys(spark):
+    a, b, c = prose(70, 80), prose(71, 80), prose(72, 80)
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (3, c), (None, c), (None, a)]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id int, text string").repartition(3)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (2, b), (3, c), (None, c), (None, a)])
+
+
 def test_components_of_a_long_path(spark):
     path = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {tuple(r) for r in graph.components(path).collect()} == {(i, 0) for i in range(61)}
