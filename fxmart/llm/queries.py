@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 from fxmart.llm import (
     classifier,
     decontamination,
+    filter_audit,
     licences,
     lines,
     packing,
     passages,
     personal,
     quality,
+    search,
     sharding,
     simhash,
+    toxicity,
 )
-from fxmart.llm.common import read_documents
+from fxmart.llm.common import read_documents, words
 
 
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,3 +107,33 @@ def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how many words belong to passages of 50 words that an earlier document holds, and what is left."""
     return passages.remove_repeated_passages(read_documents(spark, folder), digest=True).withColumnRenamed("kept", "kept_sha256")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each language in every order: short, repetitive, shouting and marked-up texts, and copies."""
+    text = F.coalesce("text", F.lit(""))
+    n_words, n_distinct = F.size(words(text)), F.size(F.array_distinct(words(text)))
+    rules = {
+        "A": n_words < 200,
+        "B": 100 * n_distinct < 50 * n_words,
+        "C": 100 * F.length(F.regexp_replace(text, "[^A-Z]+", "")) > 3 * F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+    }
+    labels = read_documents(spark, folder, "labels")
+    marks = labels.select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    counted = filter_audit.combinations(read_documents(spark, folder), rules, marks)
+    return filter_audit.audit(counted, "ABCDE").withColumnsRenamed({"removed_good": "good_lost", "removed_toxic": "toxic_lost"})
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, learnt from two thirds of the labelled documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = read_documents(spark, folder, "labels")
+    scores = toxicity.score_documents(read_documents(spark, folder), labels, ~held_out, "toxic")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    found = search.best_documents(read_documents(spark, folder), read_documents(spark, folder, "benchmark"))
+    return found.select("item_id", "rank", "doc_id", "score")
