@@ -26,7 +26,7 @@ from fxmart.functions.money import apply_rate as apply_rate_col
 from fxmart.functions.money import cast_money as cast_money_col
 from fxmart.functions.money import decimal_divide as decimal_divide_col
 from fxmart.functions.money import round_money as round_money_col
-from fxmart.operators import conversion, filters, metrics, quality, reports
+from fxmart.operators import activity, conversion, filters, metrics, quality, reports, revaluation
 from fxmart.operators.ordering import number_rows_by
 from fxmart.plans import layout, mart, runs, staging
 from fxmart.plans.warehouse import Warehouse, shared_work_dir
@@ -621,3 +621,47 @@ def stale_mart_groups(spark: SparkSession, folder: str) -> DataFrame:
     stored = read_input(spark, folder, "mart_prior")
     return reports.stale_mart_groups(_metrics_on_days_of(spark, folder, stored), stored)
 
+
+
+# -- across days ------------------------------------------------------------------
+
+
+def _log(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid dated source transactions in staging form, for results that repeated rows don't change."""
+    return quality.valid_transaction_rows(_src(spark, folder))
+
+
+def mart_revaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Eligible transactions at the rate in force at their moment, against the mart's totals."""
+    return revaluation.revaluation(_eligible(spark, folder), _rates(spark, folder), global_metrics(spark, folder))
+
+
+def mart_rate_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The base rates behind each converted mart row: how many, lowest and highest."""
+    return revaluation.rate_audit(filters.eligible_transactions(_log(spark, folder)), _base_rates(spark, folder))
+
+
+def operation_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per operation: when it began, completed or was charged back, and where it stands."""
+    return activity.operation_lifecycle(_log(spark, folder))
+
+
+def net_of_chargebacks(spark: SparkSession, folder: str) -> DataFrame:
+    """Mart totals with the part that was charged back later, and what remains."""
+    return activity.net_of_chargebacks(_converted(spark, folder), _log(spark, folder))
+
+
+def sender_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Senders by the week of their first payment, and how many return in each later week."""
+    return activity.sender_retention(filters.eligible_transactions(_log(spark, folder)))
+
+
+def active_senders(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct senders of the last 1, 7 and 30 days for each mart row."""
+    rows = conversion.convert_to_base(filters.eligible_transactions(_log(spark, folder)), _base_rates(spark, folder))
+    return activity.active_senders(rows)
+
+
+def account_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily statement of every account and currency: in, out and balance."""
+    return activity.account_statement(_eligible(spark, folder))
