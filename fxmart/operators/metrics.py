@@ -50,19 +50,19 @@ def avg_amount_per_account(converted: DataFrame) -> DataFrame:
     )
 
 
-def mart_measures(converted: DataFrame, group: tuple[str, ...] = GROUP) -> DataFrame:
-    """The four measures over converted rows, grouped by ``group``.
-
-    Output columns follow the mart: ``amount_total``, ``cnt_transactions``,
-    ``avg_transactions_per_account``, ``cnt_accounts_make_transactions``.
-    """
-    agg = converted.groupBy(*group).agg(
-        F.sum("amount").alias("_sum"),
+def mart_sums(converted: DataFrame, group: tuple[str, ...] = GROUP) -> DataFrame:
+    """Exact ``sum`` of any size, rows and distinct senders of the converted rows, grouped by ``group``."""
+    return converted.groupBy(*group).agg(
+        F.sum("amount").alias("sum"),
         F.count(F.lit(1)).alias("cnt_transactions"),
         F.count_distinct("account_number_from").alias("cnt_accounts_make_transactions"),
     )
-    total = cast_money(F.col("_sum"), "amount_total")
-    return agg.select(
+
+
+def mart_values(sums: DataFrame, group: tuple[str, ...] = GROUP) -> DataFrame:
+    """:func:`mart_sums` in the mart's types; a sum that does not fit the money type fails the query."""
+    total = cast_money(F.col("sum"), "amount_total")
+    return sums.select(
         *group,
         total.alias("amount_total"),
         "cnt_transactions",
@@ -71,6 +71,15 @@ def mart_measures(converted: DataFrame, group: tuple[str, ...] = GROUP) -> DataF
     )
 
 
+def mart_measures(converted: DataFrame, group: tuple[str, ...] = GROUP) -> DataFrame:
+    """The four measures over converted rows, grouped by ``group``.
+
+    Output columns follow the mart: ``amount_total``, ``cnt_transactions``,
+    ``avg_transactions_per_account``, ``cnt_accounts_make_transactions``.
+    """
+    return mart_values(mart_sums(converted, group), group)
+
+
 def converted_transactions(
     staged_tx: DataFrame,
     staged_rates: DataFrame,

@@ -57,19 +57,9 @@ def assert_not_null(df: DataFrame, spec: TableSpec) -> None:
 
 def null_counts_by_day(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Per data day and column, the rows holding a NULL where ``spec`` requires a value."""
-    day = day_of(spec.ts_col).alias("day")
-    stacked = df.select(
-        day,
-        F.explode(
-            F.array(
-                *[
-                    F.when(F.col(c).isNull(), F.lit(c))
-                    for c in spec.not_null
-                ]
-            )
-        ).alias("column_name"),
-    ).where(F.col("column_name").isNotNull())
-    return stacked.groupBy("day", "column_name").agg(F.count(F.lit(1)).alias("null_rows"))
+    # All columns are counted in one pass; a row per day is left to be turned into rows per column.
+    counts = df.groupBy(day_of(spec.ts_col).alias("day")).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in spec.not_null])
+    return counts.unpivot("day", list(spec.not_null), "column_name", "null_rows").where("null_rows > 0")
 
 
 def text_fits(spec: TableSpec = TRANSACTIONS) -> Column:

@@ -1,8 +1,8 @@
 """Mart refresh: compute data days of metrics from staging and merge them into the mart.
 
-The new rows are computed once and checkpointed; a total that does not fit
-the money type fails right there, before any write.  They must pass the
-mart's not-null rules and hold each (day, currency) once.  In ``upsert``
+The new sums are computed once and checkpointed; a day with a total that does
+not fit the money type is told from the others right there, before any write.
+The new rows must pass the mart's not-null rules and hold each (day, currency) once.  In ``upsert``
 mode the touched days are merged with :func:`merge_upsert`, which never
 deletes; ``replace`` mode makes the new rows the whole content of each
 refreshed day.  Either way only the refreshed days are rewritten, by one
@@ -18,13 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxmart.functions.dates import as_date
+from fxmart.functions.money import MONEY_LIMIT
 from fxmart.operators.merge import merge_upsert
-from fxmart.operators.metrics import global_metrics
+from fxmart.operators.metrics import converted_transactions, mart_sums, mart_values
 from fxmart.operators.quality import KeyViolation, NotNullViolation, any_null
 from fxmart.plans.warehouse import Warehouse
 from fxmart.schemas import BASE_CURRENCY, MART, RATES, TRANSACTIONS
 
 
+class OversizedTotal(ArithmeticError):
+    """Raised when a day's total does not fit the mart's money type; the mart has not been written."""
+
+
 def staged_inputs(wh: Warehouse, days: list[dt.date]) -> tuple[DataFrame, DataFrame]:
     """Staged transactions and rates of ``days``, read from those partitions only."""
     tx = wh.scan(TRANSACTIONS, days[0], days[-1])
@@ -93,10 +98,25 @@ def refresh_mart(
     days: Iterable[dt.date | str],
     mode: str = "upsert",
     base: int = BASE_CURRENCY,
+    refused: dict[dt.date, str] | None = None,
 ) -> set[dt.date]:
-    """Recompute the mart for ``days`` from staging and merge it in (one write for all days)."""
+    """Recompute the mart for ``days`` from staging and merge it in (one write for all days).
+
+    A day holding a total that does not fit the money type fails the refresh
+    before anything is written.  Given a dictionary ``refused``, such days are
+    named there and left alone while the others are refreshed.
+    """
     days = sorted({as_date(d) for d in days})
     if not days:
         return set()
     tx, rates = staged_inputs(wh, days)
-    return merge_into_mart(wh, global_metrics(tx, rates, base), days, mode)
+    sums = mart_sums(converted_transactions(tx, rates, base)).checkpoint()
+    oversized = sums.where(F.abs("sum") >= MONEY_LIMIT).select("date_update").distinct()
+    too_large = sorted(r[0] for r in oversized.collect())
+    if too_large:
+        if refused is None:
+            raise OversizedTotal(f"a total does not fit the mart on {too_large}; the mart is unchanged")
+        refused.update({d: "total does not fit" for d in too_large})
+        sums = sums.where(~F.col("date_update").isin(too_large))
+        days = [d for d in days if d not in refused]
+    return merge_into_mart(wh, mart_values(sums), days, mode)

@@ -6,7 +6,8 @@ that day of the mart from the newly staged day.  A backfill does the same
 for a whole run-date range with one load job per table and one mart write,
 instead of a loop over days: days are independent, so the set-based job
 equals running each day in turn.  Days whose rate load is refused are left
-unchanged and reported.  Completed days are recorded in the run log, which
+unchanged and reported; so is the mart on a day with a total too large for it,
+whose inputs are staged.  Completed days are recorded in the run log, which
 lets a restarted backfill redo only the days that did not finish.
 """
 
@@ -44,8 +45,13 @@ def load_and_refresh(
     mode: str = "upsert",
     base: int = BASE_CURRENCY,
     job: str | None = None,
+    skip_oversized: bool = False,
 ) -> RunReport:
-    """Stage both inputs for ``days`` and refresh the mart for the days whose loads pass."""
+    """Stage both inputs for ``days`` and refresh the mart for the days whose loads pass.
+
+    With ``skip_oversized`` a day with a total that does not fit the mart is
+    reported as refused; otherwise it fails the run once its inputs are staged.
+    """
     report = RunReport()
     rate_plan = plan_rate_load(rate_source, days)
     try:
@@ -61,7 +67,10 @@ def load_and_refresh(
             tx_plan.release()
     finally:
         rate_plan.release()
-    refresh_mart(wh, ok_days, mode, base)
+    too_large: dict[dt.date, str] = {}
+    refresh_mart(wh, ok_days, mode, base, too_large if skip_oversized else None)
+    report.refused |= too_large
+    ok_days = [d for d in ok_days if d not in too_large]
     if job:
         wh.mark_done(ok_days, job)
     report.completed = ok_days
@@ -79,7 +88,8 @@ def daily_run(
     """One scheduled run: stage the previous day of both inputs, then refresh that mart day.
 
     Raises :class:`KeyViolation` without writing anything when the rate load
-    refuses the day.
+    refuses the day, and :class:`fxmart.plans.mart.OversizedTotal` when the
+    staged day has a total that does not fit the mart.
     """
     d = data_day(run_date)
     report = load_and_refresh(wh, txn_source, rate_source, [d], mode, base)
@@ -111,7 +121,7 @@ def backfill(
         done = wh.done_days(job)
         skipped = [d for d in days if d in done]
         days = [d for d in days if d not in done]
-    report = load_and_refresh(wh, txn_source, rate_source, days, mode, base, job) if days else RunReport()
+    report = load_and_refresh(wh, txn_source, rate_source, days, mode, base, job, skip_oversized=True) if days else RunReport()
     report.skipped = skipped
     return report
 

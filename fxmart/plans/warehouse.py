@@ -94,6 +94,10 @@ def _quote(name: str) -> str:
     return f"`{name}`"
 
 
+def _partition_values(fixed: dict[str, str]) -> list[str]:
+    return [f"{_quote(k)} = '{v}'" for k, v in fixed.items()]
+
+
 class Warehouse:
     """One catalog database with the staging, rejects, mart and run-log tables."""
 
@@ -164,15 +168,12 @@ class Warehouse:
         first, last = as_date(first_day), as_date(last_day)
         return self.read(spec).where(F.col(day_col).between(F.lit(first), F.lit(last)))
 
-    def days_present(self, spec: TableSpec) -> list[dt.date]:
-        """Partition days of a day-partitioned table, from the catalog (no data scan)."""
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(spec)}").collect()
-        out = []
-        for r in rows:
-            value = r[0].split("=", 1)[1]
-            if value != "__HIVE_DEFAULT_PARTITION__":
-                out.append(dt.date.fromisoformat(value))
-        return sorted(out)
+    def days_present(self, spec: TableSpec, **fixed: str) -> list[dt.date]:
+        """Partition days of a table, under the ``fixed`` leading partition values if any, from the catalog (no data scan)."""
+        within = f" PARTITION ({', '.join(_partition_values(fixed))})" if fixed else ""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(spec)}{within}").collect()
+        values = [r[0].rsplit("=", 1)[1] for r in rows]
+        return sorted(dt.date.fromisoformat(v) for v in values if v != "__HIVE_DEFAULT_PARTITION__")
 
     # -- writes ------------------------------------------------------------
 
@@ -185,14 +186,13 @@ class Warehouse:
         makes neither one huge task per day nor a small file per task and day.
         A single-partition write keeps its upstream partitioning, which
         adaptive execution has already sized.  Within a day, files are sorted
-        by the table's timestamp so their min/max statistics serve time-range
-        reads.
+        by the table's ``sort_by`` columns, so their min/max statistics serve
+        reads by those.
         """
         rows = df.select(*self.stored_columns(spec))
         if n_partitions is None or n_partitions > 1:
             rows = rows.hint("rebalance", *spec.partition)
-        order = list(spec.partition) + ([spec.ts_col] if spec.ts_col else [])
-        return rows.sortWithinPartitions(*order)
+        return rows.sortWithinPartitions(*spec.partition, *spec.sort_by)
 
     def _insert(self, spec: TableSpec, df: DataFrame, overwrite: bool = True, n_partitions: int | None = None) -> None:
         self._layout(spec, df, n_partitions).write.insertInto(self.qualified(spec), overwrite=overwrite)
@@ -201,12 +201,18 @@ class Warehouse:
         """Add rows to their partitions without replacing anything."""
         self._insert(spec, df, overwrite=False, n_partitions=n_partitions)
 
+    def drop_days(self, spec: TableSpec, days: Iterable[dt.date | str], **fixed: str) -> None:
+        """Drop the day partitions (under fixed leading partition values) that are present, in one statement."""
+        day_col = [p for p in spec.partition if p not in fixed][0]
+        gone = {as_date(d) for d in days}.intersection(self.days_present(spec, **fixed))
+        values = [[*_partition_values(fixed), f"{_quote(day_col)} = DATE'{d.isoformat()}'"] for d in sorted(gone)]
+        if values:
+            partitions = ", ".join(f"PARTITION ({', '.join(v)})" for v in values)
+            self.spark.sql(f"ALTER TABLE {self.qualified(spec)} DROP IF EXISTS {partitions}")
+
     def drop_day(self, spec: TableSpec, day: dt.date | str, **fixed: str) -> None:
         """Drop one day partition (plus fixed leading partition values) if present."""
-        parts = [f"{_quote(k)} = '{v}'" for k, v in fixed.items()]
-        day_col = [p for p in spec.partition if p not in fixed][0]
-        parts.append(f"{_quote(day_col)} = DATE'{as_date(day).isoformat()}'")
-        self.spark.sql(f"ALTER TABLE {self.qualified(spec)} DROP IF EXISTS PARTITION ({', '.join(parts)})")
+        self.drop_days(spec, [day], **fixed)
 
     def replace_days(
         self,
@@ -235,8 +241,8 @@ class Warehouse:
             raise ValueError(f"{spec.name}: rows outside the requested days: {sorted(stray)[:5]}")
         if written:
             self._insert(spec, df, n_partitions=len(written))
-        for d in sorted(requested - written):
-            self.drop_day(spec, d, **fixed)
+        if requested - written:
+            self.drop_days(spec, requested - written, **fixed)
 
     def load_whole(self, spec: TableSpec, df: DataFrame) -> None:
         """Bulk-load rows into an empty table (all partitions they hold)."""

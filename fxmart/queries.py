@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmart.functions import dates
-from fxmart.functions.dates import as_date, data_day, day_list, on_day
+from fxmart.functions.dates import as_date, data_day, in_days, on_day
 from fxmart.functions.hashing import hash_bucket as hash_bucket_col
 from fxmart.functions.money import apply_rate as apply_rate_col
 from fxmart.functions.money import cast_money as cast_money_col
@@ -81,10 +81,19 @@ def _converted(spark: SparkSession, folder: str) -> DataFrame:
     return conversion.convert_to_base(_eligible(spark, folder), _base_rates(spark, folder))
 
 
-def warehouse_with_staging(spark: SparkSession, folder: str, with_mart: bool = False) -> Warehouse:
-    """A fresh warehouse whose staged transactions (and optionally mart) hold the folder's prior state."""
+def warehouse_with_staging(
+    spark: SparkSession, folder: str, with_mart: bool = False, days: tuple[str | dt.date, str | dt.date] | None = None
+) -> Warehouse:
+    """A fresh warehouse whose staged transactions (and optionally mart) hold the folder's prior state.
+
+    Of the transactions only those from the first to the last of ``days`` are
+    loaded, when given.
+    """
     wh = Warehouse.scratch(spark)
-    wh.load_whole(TRANSACTIONS, _staged_tx(spark, folder).withColumn("day", dates.day_of("transaction_dt")))
+    staged = _staged_tx(spark, folder)
+    if days:
+        staged = staged.where(in_days("transaction_dt", *days))
+    wh.load_whole(TRANSACTIONS, staged.withColumn("day", dates.day_of("transaction_dt")))
     if with_mart:
         wh.load_whole(MART, read_input(spark, folder, "mart_prior"))
     return wh
@@ -95,11 +104,8 @@ def _fresh_folder(spark: SparkSession, name: str) -> str:
 
 
 def _data_days(df: DataFrame, ts_col: str) -> list[dt.date]:
-    """Every calendar day from the first to the last timestamp of ``df`` (two scalars reach the driver)."""
-    lo, hi = df.select(F.min(ts_col), F.max(ts_col)).first()
-    if lo is None:
-        return []
-    return day_list(lo.date(), hi.date())
+    """The calendar days that ``df`` holds rows of (one value per day reaches the driver)."""
+    return sorted(r[0] for r in df.select(dates.day_of(ts_col)).distinct().collect() if r[0] is not None)
 
 
 # -- the mart and its measures -------------------------------------------------
@@ -452,7 +458,7 @@ def recreate_table(spark: SparkSession, folder: str, run_date: str = RUN_DATE) -
 
 def scan_table(spark: SparkSession, folder: str, first_day: str = SCAN_FIRST_DAY, last_day: str = SCAN_LAST_DAY) -> DataFrame:
     """Staged transactions of an inclusive day range, read from those partitions only."""
-    wh = warehouse_with_staging(spark, folder)
+    wh = warehouse_with_staging(spark, folder, days=(first_day, last_day))
     return wh.scan(TRANSACTIONS, first_day, last_day).select(*TX_COLUMNS)
 
 
@@ -484,8 +490,8 @@ def write_time_ordered_copy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _mart_warehouse(spark: SparkSession, folder: str, run_date: str) -> Warehouse:
-    wh = warehouse_with_staging(spark, folder, with_mart=True)
     d = data_day(run_date)
+    wh = warehouse_with_staging(spark, folder, with_mart=True, days=(d, d))
     rates = quality.staged_rates(_rates(spark, folder).where(on_day("date_update", d)))
     wh.replace_days(RATES, rates, [d])
     return wh
@@ -507,7 +513,7 @@ def refresh_mart_replace(spark: SparkSession, folder: str, run_date: str = RUN_D
 
 def daily_run(spark: SparkSession, folder: str, run_date: str = RUN_DATE) -> DataFrame:
     """The mart after one scheduled run (both loads, then the mart day); unchanged if a load is refused."""
-    wh = warehouse_with_staging(spark, folder, with_mart=True)
+    wh = warehouse_with_staging(spark, folder, with_mart=True, days=(data_day(run_date), data_day(run_date)))
     try:
         runs.daily_run(wh, _src(spark, folder), _rates(spark, folder), run_date)
     except quality.KeyViolation:

@@ -35,7 +35,8 @@ class TableSpec:
 
     ``name`` is the catalog table name, ``schema`` the data columns in load
     order, ``ts_col`` the timestamp whose calendar date is the row's data day,
-    ``partition`` the partition column(s) appended after the data columns.
+    ``partition`` the partition column(s) appended after the data columns and
+    ``sort_by`` the order of rows within a partition's files.
     """
 
     name: str
@@ -46,6 +47,7 @@ class TableSpec:
     not_null: tuple[str, ...] = ()
     byte_limits: dict[str, int] = field(default_factory=dict)
     enforce_key: bool = False
+    sort_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -134,6 +136,7 @@ TRANSACTIONS = TableSpec(
     ),
     byte_limits={"country": 2000, "status": 500, "transaction_type": 500},
     enforce_key=False,
+    sort_by=("transaction_dt",),
 )
 
 RATES = TableSpec(
@@ -144,6 +147,7 @@ RATES = TableSpec(
     key=("date_update", "currency_code", "currency_code_with"),
     not_null=("date_update", "currency_code", "currency_code_with", "currency_with_div"),
     enforce_key=True,
+    sort_by=("currency_code", "currency_code_with", "date_update"),
 )
 
 RATES_BY_TIME = TableSpec(
@@ -152,6 +156,7 @@ RATES_BY_TIME = TableSpec(
     ts_col="date_update",
     partition=("day",),
     key=RATES.key,
+    sort_by=("date_update",),
 )
 
 MART = TableSpec(
