@@ -38,25 +38,31 @@ class ItemIndex:
     """Items by size class: sorted MinHash values, the item each belongs to, and which low bits occur in any.
 
     The smallest class has the hashes of all shingles in place of MinHash values.
+    ``whole`` has the items too short for a shingle by their number of words:
+    each sequence of words with its items.
     """
 
     shingles: list[set[tuple[bytes, ...]]]
     by_size: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    whole: dict[int, dict[bytes, list[int]]]
 
 
 LOW_BITS = np.uint64((1 << 20) - 1)
 
 
-def index_items(texts: list[str | None]) -> ItemIndex:
-    """The index of some items; one with fewer than five words has no shingle and is never found."""
+def index_items(texts: list[str | None], fewest: int = 1) -> ItemIndex:
+    """The index of some items; those of fewer than ``fewest`` words are never found."""
     column = pc.utf8_lower(pa.array(texts, pa.string()))
     w = split_words(column)
     at, hashes = w.runs(SHINGLE)
     text_of = w.text_of[at]
-    shingles, keys, items = [], {}, {}
+    shingles, keys, items, whole = [], {}, {}, {}
     for i in range(len(texts)):
         shingles.append(_shingles((column[i].as_py() or "").encode().split()))
-        own = hashes[text_of == i] if len(shingles[i]) else hashes[:0]
+        n = int(w.first[i + 1] - w.first[i])
+        if fewest <= n < SHINGLE and n:
+            whole.setdefault(n, {}).setdefault(w.joined(w.first[i], w.first[i + 1]), []).append(i)
+        own = hashes[slice(*np.searchsorted(text_of, (i, i + 1)))] if n >= fewest else hashes[:0]
         if len(own):
             size = max(SMALLEST, 1 << int(len(own) - 1).bit_length())
             values = np.unique(own) if size == SMALLEST else np.array([mixed(own ^ s).min() for s in SEEDS])
@@ -69,15 +75,21 @@ def index_items(texts: list[str | None]) -> ItemIndex:
         occurs = np.zeros(int(LOW_BITS) + 1, bool)
         occurs[flat & LOW_BITS] = True
         by_size[size] = flat[order], owner[order], occurs
-    return ItemIndex(shingles, by_size)
+    return ItemIndex(shingles, by_size, whole)
 
 
 def search(column: pa.Array, index: ItemIndex, least: float) -> dict[tuple[int, int], float]:
     """(row, item) pairs and the largest share of the item's shingles found in one passage, at least ``least``."""
     w = split_words(pc.utf8_lower(column))
+    found: dict[tuple[int, int], float] = {}
+    for n, sequences in index.whole.items():
+        sought = split_words(pa.array([s.decode() for s in sequences]))
+        at, hashes = w.runs(n)
+        for a in at[np.isin(hashes, sought.runs(n)[1])]:
+            found.update({(int(w.text_of[a]), i): 1.0 for i in sequences.get(w.joined(a, a + n), [])})
     at, hashes = w.runs(SHINGLE)
     if not len(at):
-        return {}
+        return found
     text_of = w.text_of[at]
     candidates = set()
     # Passages are three blocks of half the class size; blocks begin anew with each text.
@@ -112,7 +124,6 @@ def search(column: pa.Array, index: ItemIndex, least: float) -> dict[tuple[int,
             lo, hi = (np.searchsorted(keys, block[maybe], side) for side in ("left", "right"))
             for b in np.flatnonzero(hi > lo):
                 candidates.update((int(start[maybe[b]]), size, int(i)) for i in owner[lo[b] : hi[b]])
-    found: dict[tuple[int, int], float] = {}
     for start, size, item in candidates:
         row = int(text_of[start])
         end = min(int(at[start]) + 3 * (size // 2) + SHINGLE - 1, w.first[row + 1])
@@ -123,14 +134,14 @@ def search(column: pa.Array, index: ItemIndex, least: float) -> dict[tuple[int,
     return found
 
 
-def _item_blocks(items: DataFrame, item_key: str, item_text: str) -> Iterator[tuple[pa.ChunkedArray, ItemIndex]]:
+def _item_blocks(items: DataFrame, item_key: str, item_text: str, fewest: int = 1) -> Iterator[tuple[pa.ChunkedArray, ItemIndex]]:
     """The items' keys and index, in blocks of bounded text."""
     rows = items.select(item_key, item_text)
     chars = rows.select(F.sum(F.length(item_text))).first()[0] or 0
     blocks = 1 + chars // BLOCK_CHARS
     for b in range(blocks):
         own = rows.where(F.pmod(F.xxhash64(item_text), F.lit(blocks)) == b).toArrow()
-        yield own.column(0), index_items(own.column(1).to_pylist())
+        yield own.column(0), index_items(own.column(1).to_pylist(), fewest)
 
 
 def find_items(
@@ -139,10 +150,9 @@ def find_items(
 ) -> DataFrame:
     """``key``, ``item`` and ``containment`` for each document and benchmark item found in it.
 
-    Case is ignored.  Null and empty texts hold no item and are found nowhere,
-    and items of fewer than five words are left out: so few words occur in
-    texts that have nothing to do with the item.  Repeated documents or items
-    are reported as often as they occur.
+    Case is ignored.  Null and empty texts hold no item and are found nowhere.
+    Items of fewer than five words are found where all their words stand in
+    order.  Repeated documents or items are reported as often as they occur.
     """
     rows = docs.select(F.col(key), F.col(text).cast("string").alias(f"{key} text"))
     kinds = docs.schema[key].dataType.simpleString(), items.schema[item_key].dataType.simpleString()
@@ -169,9 +179,13 @@ def find_items(
 
 
 def without_items(
-    docs: DataFrame, items: DataFrame, text: str = "text", item_key: str = "item_id", item_text: str = "text", least: float = 0.8
+    docs: DataFrame, items: DataFrame, text: str = "text", item_key: str = "item_id", item_text: str = "text", least: float = 0.8,
+    fewest: int = 5,
 ) -> DataFrame:
-    """The documents in which no benchmark item is found, unchanged; items of fewer than five words are left out."""
+    """The documents in which no benchmark item of ``fewest`` words or more is found, unchanged.
+
+    Fewer words occur in texts that have nothing to do with the item.
+    """
     at = docs.columns.index(text)
 
     def cleaner(index: ItemIndex):
@@ -182,6 +196,6 @@ def without_items(
 
         return run
 
-    for _, index in _item_blocks(items, item_key, item_text):
+    for _, index in _item_blocks(items, item_key, item_text, fewest):
         docs = docs.mapInArrow(cleaner(index), docs.schema)
     return docs

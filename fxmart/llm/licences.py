@@ -173,11 +173,12 @@ _MORE = _compiled(rf"(?: {LICENCE})?(?: only| or later| or any later version)?(?
 _TAG = re.compile(r"<(?![^<>]{0,300}creativecommons)/?[a-z][^<>]{0,300}>")
 _GAP = re.compile(r"[\W_]+")
 _STOP = re.compile(r"[.!?][^\w\s]*\s|[\n\r][^\w\n\r]*[\n\r]")
-# Every known phrase holds one of these, so other texts need no search.
+# Every known phrase holds one of these, so other texts need no search.  Tags and underscores can stand between words.
+_BETWEEN = r"(?:(?:<[^<>]{0,300}>|[\W_])+)"
 HINT = (
-    r"(?i)licen[sc]e|creative\W?commons|attribution\W|cc\Wby|cc0|public\W+domain|copyright|rights\W+reserved|permission\W+(?:is|to)\W|redistribut"
-    r"|advertising\W+materials|endorse|hope\W+that\W+it|under\W+(?:the\W+)?(?:mit|expat|isc|zlib)\W|apache|artistic|bsd|gpl|fdl|\b(?:mit\W0|mpl|epl|eupl|cddl|ofl|bsl|psf|wtfpl)"
-)
+    r"(?i)licen[sc]e|creative~?commons|attribution~|cc~by|cc0|public~domain|copyright|rights~reserved|permission~(?:is|to)~|redistribut"
+    r"|advertising~materials|endorse|hope~that~it|under~(?:the~)?(?:mit|expat|isc|zlib)~|apache|artistic|bsd|gpl|fdl|(?<![a-z0-9])(?:mit~0|mpl|epl|eupl|cddl|ofl|bsl|psf|wtfpl)"
+).replace("~", _BETWEEN)
 
 
 def _mark(gap: re.Match) -> str:

@@ -4,7 +4,8 @@ A line is the set of its words.  Words are ordered by rarity, so two lines
 that are similar enough share one of their first, rarest words.  Lines that
 share such a word are compared if their lengths, the places of the word and a
 bitmap of each set still allow the similarity; the sets of those that remain
-decide.
+decide.  In a large group of near copies each line is compared with the
+earliest one, and with the rest of the group only if it does not repeat that.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fxmart.llm.words import Words, pieces, run_hashes, split_words
 from fxmart.plans.warehouse import work_table
@@ -78,8 +81,8 @@ def _sketches(texts: DataFrame, counts: np.ndarray, least: float) -> DataFrame:
                 continue
             sizes = np.diff(at)
             ids = run_hashes(hashes, at[:-1], at[1:]).view(np.int64)
-            # Sets of up to three words are similar only to themselves.
-            prefix = np.where(sizes > 3, sizes - np.ceil(least * sizes - 1e-9).astype(np.int64) + 1, 0)
+            # The smallest sets are similar only to themselves.
+            prefix = np.where(sizes >= least * (sizes + 1) - 1e-9, sizes - np.ceil(least * sizes - 1e-9).astype(np.int64) + 1, 0)
             ends = np.cumsum(prefix)
             words = hashes[np.repeat(at[:-1] - (ends - prefix), prefix) + np.arange(ends[-1])].astype(np.uint32).view(np.int32)
             rarest = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(words))
@@ -96,21 +99,53 @@ def _sketches(texts: DataFrame, counts: np.ndarray, least: float) -> DataFrame:
     return texts.mapInArrow(run, f"line bigint, doc {kind}, number int, size int, low bigint, high bigint, rarest array<int>")
 
 
-def _candidates(lines: DataFrame, least: float) -> DataFrame:
-    """Pairs of lines that share a rare word and may be similar enough."""
+def _may_be_similar(a: Callable[[str], Column], b: Callable[[str], Column], least: float) -> Column:
+    """Whether the sizes and bitmaps of two lines, and the places of the word they share, allow the similarity."""
+    m, n, i, j = a("size"), b("size"), a("place"), b("place")
+    shared = F.ceil(least / (1 + least) * (m + n) - 1e-9)
+    possible = F.least(i, j) + F.least(m - i, n - j)
+    alike = F.least(m, n) >= least * F.greatest(m, n) - 1e-9
+    differing = F.bit_count(a("low").bitwiseXOR(b("low"))) + F.bit_count(a("high").bitwiseXOR(b("high")))
+    return (a("line") != b("line")) & alike & (possible >= shared) & (differing <= m + n - 2 * shared)
+
 
-    def words(line: str, size: str, low: str, high: str, place: str) -> DataFrame:
-        # Both sides have one form, so that Spark shuffles their rows once and reads them twice.
-        renamed = [F.col(c).alias(name) for c, name in (("line", line), ("size", size), ("low", low), ("high", high))]
-        return lines.select(*renamed, F.posexplode("rarest").alias(place, "word"))
+def _candidates(lines: DataFrame, least: float) -> DataFrame:
+    """Pairs of lines ``a``, ``b`` that share a rare word and may be similar enough, but for followers of one leader.
 
-    shared = F.ceil(least / (1 + least) * (F.col("m") + F.col("n")) - 1e-9)
-    possible = F.least("i", "j") + F.least(F.col("m") - F.col("i"), F.col("n") - F.col("j"))
-    alike = F.least("m", "n") >= least * F.greatest("m", "n") - 1e-9
-    differing = F.bit_count(F.col("p").bitwiseXOR(F.col("q"))) + F.bit_count(F.col("r").bitwiseXOR(F.col("s")))
-    met = words("a", "m", "p", "r", "i").join(words("b", "n", "q", "s", "j"), "word")
-    near = alike & (possible >= shared) & (differing <= F.col("m") + F.col("n") - 2 * shared)
-    return met.where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    The leader of a word is its earliest line; lines that may be similar to it
+    follow it, which pairs with ``leads`` say.  Two followers are not paired,
+    so a large group of near copies gives a pair per line and not per two lines.
+    """
+    place = lines.select("line", "early", "size", "low", "high", F.posexplode("rarest").alias("place", "word"))
+    leader = F.min(F.struct("early", "line", "size", "low", "high", "place")).over(W.partitionBy("word"))
+    words = place.withColumn("leader", leader)
+    words = words.withColumn("follows", _may_be_similar(lambda c: F.col("leader")[c], F.col, least))
+    # Both sides read one shuffle of the words, as what tells them apart is known only after it.
+    columns = ("line", "size", "low", "high", "place", "follows")
+    left = words.where(~F.col("follows")).select("word", *[F.col(c).alias(f"a {c}") for c in columns], (F.col("leader.line") == F.col("line")).alias("first"))
+    right = words.select("word", *[F.col(c).alias(f"b {c}") for c in columns])
+    near = _may_be_similar(lambda c: F.col(f"a {c}"), lambda c: F.col(f"b {c}"), least)
+    met = left.join(right, "word").where((F.col("b follows") | (F.col("a line") < F.col("b line"))) & near)
+    leads = (F.col("first") & F.col("b follows")).alias("leads")
+    pairs = met.select(F.col("a line").alias("a"), F.col("b line").alias("b"), leads, *[F.col(f"b {c}").alias(c) for c in ("size", "low", "high")])
+    return pairs.groupBy("a", "b").agg(F.bool_or("leads").alias("leads"), *[F.first(c).alias(c) for c in ("size", "low", "high")])
+
+
+def _followers(pairs: DataFrame, repeated: DataFrame, least: float) -> DataFrame:
+    """Pairs of followers of one leader of which one repeats no line so far."""
+    led = pairs.where("leads").withColumn("place", F.lit(0))
+    alone = led.join(repeated.withColumnRenamed("line", "b"), "b", "left_anti")
+    mine = alone.select("a", *[F.col(c).alias(f"own {c}") for c in ("b", "size", "low", "high", "place")])
+    near = _may_be_similar(lambda c: F.col("own b" if c == "line" else f"own {c}"), lambda c: F.col("b" if c == "line" else c), least)
+    return mine.join(led, "a").where(near).select(F.col("own b").alias("a"), "b").distinct()
+
+
+def _later(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """The later ``line`` of each pair that is similar."""
+    both = pairs.select("a", "b").join(sets.toDF("a", "a_first", "x"), "a").join(sets.toDF("b", "b_first", "y"), "b")
+    common = F.size(F.array_intersect("x", "y"))
+    similar = both.where(common >= least * (F.size("x") + F.size("y") - common) - 1e-9)
+    return similar.select(F.when(F.col("a_first") < F.col("b_first"), F.col("b")).otherwise(F.col("a")).alias("line")).distinct()
 
 
 def _filter_bits(wanted: DataFrame) -> np.ndarray:
@@ -151,8 +186,15 @@ def _sets(texts: DataFrame, wanted: DataFrame, counts: np.ndarray) -> DataFrame:
     return once.join(wanted, "line", "left_semi")
 
 
-def with_first_lines(docs: DataFrame, key: str, text: str, least: float = 0.8) -> DataFrame:
-    """``docs`` and ``first_lines``: the numbers, from 0, of lines with a word that are similar to no earlier line.
+def _rough_order(lines: DataFrame, key: str) -> Column:
+    """A number that grows with the document's key; it only has to find an early line, not the first."""
+    if isinstance(lines.select(key).schema[0].dataType, T.NumericType):
+        return F.col(key).cast("bigint")
+    return F.conv(F.hex(F.substring(F.col(key).cast("string"), 1, 7)), 16, 10).cast("bigint")
+
+
+def with_first_lines(docs: DataFrame, key: str, text: str, least: float = 0.8, name: str = "first_lines") -> DataFrame:
+    """``docs`` and a column ``name``: the numbers, from 0, of lines with a word that are similar to no earlier line.
 
     Documents are ordered by ``key`` (nulls first), then by a hash of their
     text; rows equal in both count as one document.  A line is compared with
@@ -163,21 +205,19 @@ def with_first_lines(docs: DataFrame, key: str, text: str, least: float = 0.8) -
     sketches = _sketches(texts, counts, least)
     same = [F.first(c).alias(c) for c in ("size", "low", "high", "rarest")]
     once = sketches.groupBy("line").agg(F.min(F.struct("doc", "number")).alias("first"), *same)
-    lines, _ = work_table(once, "lines")
+    lines, _ = work_table(once.withColumn("early", _rough_order(once, "first.doc.key")), "lines")
 
     pairs, _ = work_table(_candidates(lines, least), "line-pairs")
     wanted, _ = work_table(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "paired-lines")
     sets, _ = work_table(_sets(texts, wanted, counts), "line-sets")
-    both = pairs.join(sets.toDF("a", "a_first", "x"), "a").join(sets.toDF("b", "b_first", "y"), "b")
-    common = F.size(F.array_intersect("x", "y"))
-    similar = both.where(common >= least * (F.size("x") + F.size("y") - common) - 1e-9)
-    later = similar.select(F.when(F.col("a_first") < F.col("b_first"), F.col("b")).otherwise(F.col("a")).alias("line"))
+    repeated, _ = work_table(_later(pairs, sets, least), "repeated-lines")
+    later = repeated.union(_later(_followers(pairs, repeated, least), sets, least))
 
     stay = lines.select("line", "first").join(later.distinct(), "line", "left_anti")
-    stay = stay.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list("first.number").alias("first_lines"))
+    stay = stay.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list("first.number").alias("lines of doc"))
     whole = docs.withColumn("doc of line", F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("hash")))
     joined = whole.join(stay.withColumnRenamed("doc", "doc of line"), "doc of line", "left")
-    return joined.select(*docs.columns, F.coalesce("first_lines", F.array().cast("array<int>")).alias("first_lines"))
+    return joined.select(*docs.columns, F.coalesce("lines of doc", F.array().cast("array<int>")).alias(name))
 
 
 def _stays(first_lines: str) -> Callable[[Column, Column], Column]:
@@ -190,5 +230,5 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     Lines without a word stay, as do null texts; a document whose lines all
     repeat earlier ones keeps an empty text.
     """
-    kept = F.array_join(F.filter(F.split(text, "\n"), _stays("first_lines")), "\n")
-    return with_first_lines(docs, key, text, least).withColumn(text, kept).select(docs.columns)
+    kept = F.array_join(F.filter(F.split(text, "\n"), _stays("lines that stay")), "\n")
+    return with_first_lines(docs, key, text, least, "lines that stay").withColumn(text, kept).select(docs.columns)

@@ -96,7 +96,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its lines with a word, and how many of them repeat an earlier line exactly or nearly."""
-    n_lines = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
+    n_lines = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: F.btrim(x, F.lit(" \t\n\x0b\x0c\r")) != ""))
     docs = read_documents(spark, folder).select("doc_id", "text", n_lines.alias("n_lines"))
     return lines.with_first_lines(docs, "doc_id", "text").select(
         "doc_id", "n_lines", (F.col("n_lines") - F.size("first_lines")).alias("n_removed"),

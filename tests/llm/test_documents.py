@@ -162,7 +162,8 @@ def test_benchmark_items(spark, docs, texts):
         return {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
 
     expected = {(d, i) for d, t in texts.items() for i, x in items.items() if shingles(x) and len(shingles(x) & shingles(t)) >= 0.8 * len(shingles(x))}
-    assert {(r.doc_id, r.item) for r in decontamination.find_items(docs, table).collect()} == expected
+    whole = {(d, 3) for d, t in texts.items() if "é" in (t or "").lower().split()}
+    assert whole and {(r.doc_id, r.item) for r in decontamination.find_items(docs, table).collect()} == expected | whole
     clean = decontamination.without_items(docs, table)
     assert clean.columns == docs.columns
     assert {r.doc_id for r in clean.collect()} == set(texts) - {d for d, _ in expected}
@@ -176,6 +177,40 @@ def test_short_benchmark_items():
     assert {(i, i) for i in range(len(items))} <= set(found)
 
 
+def test_items_of_one_to_four_words():
+    items = ["one", "One two", "one two three", "one\ttwo three four", "two one", "", None]
+    texts = ["ONE two  three four", "none two three", None, "two", "one"]
+    found = decontamination.search(pa.array(texts), decontamination.index_items(items), 0.8)
+    assert found == {(0, 0): 1.0, (0, 1): 1.0, (0, 2): 1.0, (0, 3): 1.0, (4, 0): 1.0}
+    assert decontamination.search(pa.array(texts), decontamination.index_items(items, 3), 0.8).keys() == {(0, 2), (0, 3)}
+
+
+@pytest.mark.parametrize("least", [0.7, 0.8])
+def test_groups_of_similar_lines(spark, least):
+    """A large group of near copies, lines near its edge, and short lines give what comparing all lines gives."""
+    r = random.Random(5)
+    base, rows = prose(70, 20).split(), []
+    for i in range(300):
+        words = list(base)
+        for _ in range(r.choice([0, 1, 1, 2, 3, 4])):
+            words[r.randrange(len(words))] = prose(r.randrange(10**6), 1) + "x"
+        rows.append((i * 7 % 300, f"{' '.join(words)}\n{' '.join(r.sample('abcdef', r.randint(1, 4)))}"))
+    docs = spark.createDataFrame([(*x, "clash") for x in rows], "doc_id int, text string, first_lines string").repartition(4)
+    seen, expected = [], {}
+    for key, text in sorted(rows):
+        stay = []
+        for line in text.split("\n"):
+            s = set(line.split())
+            if not any(len(s & x) >= least * len(s | x) - 1e-9 for x in seen):
+                stay.append(line)
+            seen.append(s)
+        expected[key] = "\n".join(stay)
+    found = lines.remove_repeated_lines(docs, least=least)
+    assert found.columns == docs.columns and {x.doc_id: x.text for x in found.collect()} == expected
+    named = docs.withColumn("doc_id", F.concat(F.lit("k"), F.lpad("doc_id", 3, "0")))
+    assert {int(x.doc_id[1:]): x.text for x in lines.remove_repeated_lines(named, least=least).collect()} == expected
+
+
 def test_repeated_lines(docs, texts):
     seen, expected = [], {}
     for i, text in texts.items():
@@ -296,6 +331,14 @@ GPL_NOTICE = """# This program is free software{} you can redistribute it and/or
 """
 
 
+def test_licences_between_tags_and_underscores(spark):
+    texts = ["Released under <b>MIT</b> terms.", "All rights<br>reserved.", "All rights__reserved.", "Released under_the_<i>ISC</i>_license.", "See _MPL-2.0_", "https://creativecommons.org/licenses/by/4.0/"]
+    assert all(licences.identifiers(t) for t in texts[:4])
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    found = {r.doc_id: r.sentence_ids for r in licences.find_licences(rows).collect()}
+    assert found == {i: licences.identifiers(t) for i, t in enumerate(texts)}
+
+
 def test_standard_licence_texts(spark):
     expected = {
         MIT_TEXT: ["MIT"],
