@@ -34,8 +34,8 @@ def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("hash")).alias("doc"), F.col(text).alias("text"))
 
 
-def word_counts(texts: DataFrame) -> np.ndarray:
-    """Occurrences of all words, by the low bits of their hashes."""
+def word_levels(texts: DataFrame) -> np.ndarray:
+    """How frequent words are over all texts, from 0 to 255 on a logarithmic scale, by the low bits of their hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(int(BUCKET) + 1, np.int64)
@@ -47,10 +47,10 @@ def word_counts(texts: DataFrame) -> np.ndarray:
     counts = np.zeros(int(BUCKET) + 1, np.int64)
     for bucket, n in texts.mapInArrow(run, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n")).collect():
         counts[bucket] = n
-    return counts
+    return np.minimum(255, 6 * np.log2(counts + 1)).astype(np.uint8)
 
 
-def line_sets(w: Words, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+def line_sets(w: Words, levels: np.ndarray) -> tuple[np.ndarray, ...]:
     """The lines of some texts that hold a word, as sets of word hashes, rarest first.
 
     Returns each line's text and number within it, where its set begins (the
@@ -59,7 +59,17 @@ def line_sets(w: Words, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     breaks = np.flatnonzero(w.data == 10)
     before = np.searchsorted(breaks, w.starts)
     line = before + w.text_of
-    order = np.lexsort((w.hashes, counts[(w.hashes & BUCKET).astype(np.int64)], line))
+    # One number orders words by line, level and hash; where its 32 bits of the hash don't tell two words apart, all do.
+    rarity = levels[(w.hashes & BUCKET).astype(np.int64)].astype(np.uint64) << np.uint64(32) | w.hashes >> np.uint64(32)
+    if len(line) and line[-1] < 1 << 24:
+        key = line.astype(np.uint64) << np.uint64(40) | rarity
+        order = np.argsort(key)
+        key, hashes = key[order], w.hashes[order]
+        tied = np.any((key[1:] == key[:-1]) & (hashes[1:] != hashes[:-1]))
+    else:
+        tied = True
+    if tied:
+        order = np.lexsort((w.hashes, rarity, line))
     line, hashes = line[order], w.hashes[order]
     new = np.ones(len(line), bool)
     new[1:] = (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1])
@@ -71,12 +81,12 @@ def line_sets(w: Words, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     return text_of, before[kept[first]] - earlier[text_of], np.r_[first, len(line)], hashes
 
 
-def _sketches(texts: DataFrame, counts: np.ndarray, least: float) -> DataFrame:
+def _sketches(texts: DataFrame, levels: np.ndarray, least: float) -> DataFrame:
     """Each distinct line of a piece of input: hash of its set, size, first place and rarest words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in pieces(batches, 1):
-            text_of, number, at, hashes = line_sets(split_words(b.column(1)), counts)
+            text_of, number, at, hashes = line_sets(split_words(b.column(1)), levels)
             if not len(text_of):
                 continue
             sizes = np.diff(at)
@@ -163,27 +173,25 @@ def _filter_bits(wanted: DataFrame) -> np.ndarray:
     return np.unpackbits(total).astype(bool)
 
 
-def _sets(texts: DataFrame, wanted: DataFrame, counts: np.ndarray) -> DataFrame:
-    """``line``, the place where it occurs ``first`` and its ``words``, for the ``wanted`` lines."""
-    passing = _filter_bits(wanted)
+def _sets(texts: DataFrame, wanted: DataFrame, levels: np.ndarray) -> DataFrame:
+    """``line``, the place where it occurs ``first`` and its ``words``, for the ``wanted`` lines.
+
+    Only documents that may hold the first occurrence of one are split into words.
+    """
+    passing, holding = _filter_bits(wanted.select("line")), _filter_bits(wanted.select("first.doc.hash"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in pieces(batches, 1):
-            text_of, number, at, hashes = line_sets(split_words(b.column(1)), counts)
-            if not len(text_of):
-                continue
+            b = b.filter(pa.array(holding[b.column(0).to_numpy() & (FILTER_SIZE - 1)]))
+            _, _, at, hashes = line_sets(split_words(b.column(1)), levels)
             ids = run_hashes(hashes, at[:-1], at[1:]).view(np.int64)
             hit = np.flatnonzero(passing[ids & (FILTER_SIZE - 1)])
             words = [hashes[at[i] : at[i + 1]].view(np.int64) for i in hit]
-            yield pa.record_batch(
-                [pa.array(ids[hit]), b.column(0).take(pa.array(text_of[hit])), number[hit].astype(np.int32), pa.array(words, pa.list_(pa.int64()))],
-                names=["line", "doc", "number", "words"],
-            )
+            yield pa.record_batch([pa.array(ids[hit]), pa.array(words, pa.list_(pa.int64()))], names=["line", "words"])
 
-    kind = texts.schema["doc"].dataType.simpleString()
-    found = texts.mapInArrow(run, f"line bigint, doc {kind}, number int, words array<bigint>")
-    once = found.groupBy("line").agg(F.min(F.struct("doc", "number")).alias("first"), F.first("words").alias("words"))
-    return once.join(wanted, "line", "left_semi")
+    found = texts.select("doc.hash", "text").mapInArrow(run, "line bigint, words array<bigint>")
+    once = found.groupBy("line").agg(F.first("words").alias("words"))
+    return wanted.join(once, "line").select("line", "first", "words")
 
 
 def _rough_order(lines: DataFrame, key: str) -> Column:
@@ -201,15 +209,16 @@ def with_first_lines(docs: DataFrame, key: str, text: str, least: float = 0.8, n
     all earlier lines as they are in the input, whether those stay or not.
     """
     texts = _texts(docs, key, text)
-    counts = word_counts(texts)
-    sketches = _sketches(texts, counts, least)
+    levels = word_levels(texts)
+    sketches = _sketches(texts, levels, least)
     same = [F.first(c).alias(c) for c in ("size", "low", "high", "rarest")]
     once = sketches.groupBy("line").agg(F.min(F.struct("doc", "number")).alias("first"), *same)
     lines, _ = work_table(once.withColumn("early", _rough_order(once, "first.doc.key")), "lines")
 
     pairs, _ = work_table(_candidates(lines, least), "line-pairs")
-    wanted, _ = work_table(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "paired-lines")
-    sets, _ = work_table(_sets(texts, wanted, counts), "line-sets")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("line"))
+    wanted, _ = work_table(lines.select("line", "first").join(paired.distinct(), "line", "left_semi"), "paired-lines")
+    sets, _ = work_table(_sets(texts, wanted, levels), "line-sets")
     repeated, _ = work_table(_later(pairs, sets, least), "repeated-lines")
     later = repeated.union(_later(_followers(pairs, repeated, least), sets, least))
 
