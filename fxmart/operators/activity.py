@@ -133,3 +133,97 @@ def account_statement(eligible: DataFrame) -> DataFrame:
     )
     balance = F.sum(F.col("amount_in") - F.col("amount_out")).over(W.partitionBy("account", "currency_code").orderBy("day"))
     return daily.select("*", balance.cast(total).alias("closing_balance"))
+
+
+def operation_backlog(rows: DataFrame) -> DataFrame:
+    """Operations per day and status they stand in at the end of it, and since when the longest-waiting one has not moved.
+
+    ``rows`` are dated rows of the status log.  An operation keeps its status
+    until a later day has a row of it.  Days without any row are left out.
+    """
+    age = (F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz") - F.col("transaction_dt")).alias("age")
+    daily = rows.groupBy("operation_id", day_of("transaction_dt").alias("day")).agg(
+        F.min(F.struct(age, "status"))["status"].alias("status"), F.max("transaction_dt").alias("last_dt")
+    )
+    following = F.lead("day").over(W.partitionBy("operation_id").orderBy("day"))
+    # From here on there is a row per status and pair of days, however many operations there are.
+    stays = daily.withColumn("until", following).groupBy("status", "day", "until").agg(
+        F.count(F.lit(1)).alias("n"), F.min("last_dt").alias("oldest_dt")
+    )
+
+    # A stay holds the oldest operation from the end of all older stays to its own end, so these spans never overlap.
+    never = F.lit(dt.date.max)
+    until = F.coalesce("until", never)
+    older = W.partitionBy("status").orderBy("oldest_dt", "day", until).rowsBetween(W.unboundedPreceding, -1)
+    since = F.greatest("day", F.max(until).over(older))
+    days = rows.select(F.array_sort(F.collect_set(day_of("transaction_dt")))).scalar()
+    first = F.array_position(days, F.col("since"))
+    end = F.coalesce(F.array_position(days, F.col("until")), F.size(days) + 1)
+    covered = F.slice(days, first.cast("int"), (end - first).cast("int"))
+    spans = stays.withColumn("since", since).where(F.col("since") < until)
+    waiting = spans.select("status", F.explode(covered).alias("day"), F.lit(0).alias("change"), F.lit(0).alias("n_today"), "oldest_dt")
+
+    no_time = F.lit(None).cast("timestamp_ntz").alias("oldest_dt")
+    entered = stays.select("status", "day", F.col("n").alias("change"), F.col("n").alias("n_today"), no_time)
+    left = stays.where("until IS NOT NULL").select("status", F.col("until").alias("day"), (-F.col("n")).alias("change"), F.lit(0).alias("n_today"), no_time)
+    moves = waiting.unionByName(entered).unionByName(left).groupBy("day", "status").agg(
+        F.sum("change").alias("change"), F.sum("n_today").alias("n_today"), F.min("oldest_dt").alias("oldest_dt")
+    )
+    standing = F.sum("change").over(W.partitionBy("status").orderBy("day"))
+    return moves.select("day", "status", standing.alias("n_operations"), "n_today", "oldest_dt").where("n_operations > 0")
+
+
+def payment_velocity(eligible: DataFrame, period: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """Each payment with what its sender did strictly before it.
+
+    ``n_24h`` payments of the sender within the ``period``, ``amount_24h`` of
+    those in the same currency, ``previous_dt`` of the latest one at any
+    time, and whether the receiver is new to the sender.
+
+    A payment counts from the instant after it until the period is over, so
+    both figures are running sums of payments that enter and leave.  They run
+    within one hour of a sender, on top of the sums of its earlier hours,
+    so a sender with a large share of all payments is spread over many tasks.
+    """
+    sender, time, amount = "account_number_from", F.col("transaction_dt"), F.col("amount").cast("decimal(38,0)")
+    after = time + F.lit(dt.timedelta(microseconds=1))
+    kept = ("operation_id", "account_number_to", "amount")
+    kind = ", ".join(f"{c}: {eligible.schema[c].dataType.simpleString()}" for c in kept)
+    no_payment = F.lit(None).cast(f"struct<{kind}>").alias("payment")
+    no_time, nothing = F.lit(None).cast("timestamp_ntz").alias("seen"), F.lit(0).cast("decimal(38,0)").alias("sum")
+
+    events = F.array(
+        F.struct(time.alias("time"), F.struct(*kept).alias("payment"), F.lit(0).alias("n"), nothing, no_time),
+        F.struct(after.alias("time"), no_payment, F.lit(1).alias("n"), amount.alias("sum"), time.alias("seen")),
+        F.struct((after + F.lit(period)).alias("time"), no_payment, F.lit(-1).alias("n"), (-amount).alias("sum"), no_time),
+    )
+    moves = eligible.select(sender, "currency_code", F.inline(events))
+    moves = moves.withColumns({"day": day_of("time"), "hour": F.hour("time")})
+
+    slot = ("day", "hour")
+    totals = moves.groupBy(sender, "currency_code", *slot).agg(
+        F.min("time").alias("time"), F.sum("n").alias("n"), F.sum("sum").cast("decimal(38,0)").alias("sum"), F.max("seen").alias("seen")
+    )
+    hours = totals.groupBy(sender, *slot).agg(F.min("time").alias("time"), F.sum("n").alias("n"), F.max("seen").alias("seen"))
+    so_far = W.partitionBy(sender).orderBy(*slot).rowsBetween(W.unboundedPreceding, -1)
+    in_currency = W.partitionBy(sender, "currency_code").orderBy(*slot).rowsBetween(W.unboundedPreceding, -1)
+    no_currency = F.lit(None).cast(eligible.schema["currency_code"].dataType).alias("currency_code")
+    brought = hours.select(
+        sender, no_currency, "time", no_payment, F.sum("n").over(so_far).alias("n"), nothing, F.max("seen").over(so_far).alias("seen"), *slot
+    ).unionByName(
+        totals.select(sender, "currency_code", "time", no_payment, F.lit(0).alias("n"), F.sum("sum").over(in_currency).alias("sum"), no_time, *slot)
+    )
+
+    before = W.partitionBy(sender, *slot).orderBy("time")
+    known = moves.unionByName(brought).select(
+        sender, "currency_code", "payment.*", F.col("time").alias("transaction_dt"), F.col("payment").isNotNull().alias("is_payment"),
+        F.sum("n").over(before).alias("n_24h"),
+        F.sum("sum").over(W.partitionBy(sender, *slot, "currency_code").orderBy("time")).cast("decimal(38,0)").alias("amount_24h"),
+        F.max("seen").over(before).alias("previous_dt"),
+    )
+    pair = [sender, "account_number_to"]
+    first = eligible.groupBy(*pair).agg(F.min("transaction_dt").alias("first_dt"))
+    return known.where("is_payment").join(first, pair).select(
+        "operation_id", *pair, "currency_code", "amount", "transaction_dt",
+        "n_24h", "amount_24h", "previous_dt", (F.col("transaction_dt") == F.col("first_dt")).alias("new_receiver"),
+    )

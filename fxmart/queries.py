@@ -28,7 +28,7 @@ from fxmart.functions.money import decimal_divide as decimal_divide_col
 from fxmart.functions.money import round_money as round_money_col
 from fxmart.operators import activity, conversion, filters, metrics, quality, reports, revaluation
 from fxmart.operators.ordering import number_rows_by
-from fxmart.plans import layout, mart, runs, staging
+from fxmart.plans import analysts, layout, mart, runs, staging
 from fxmart.plans.warehouse import Warehouse, shared_work_dir
 from fxmart.schemas import BASE_CURRENCY, MART, RATES, TRANSACTIONS
 from fxmart.sources import delimited
@@ -671,3 +671,20 @@ def active_senders(spark: SparkSession, folder: str) -> DataFrame:
 def account_statement(spark: SparkSession, folder: str) -> DataFrame:
     """Daily statement of every account and currency: in, out and balance."""
     return activity.account_statement(_eligible(spark, folder))
+
+
+def operation_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Operations in each status at the end of each day, and since when the oldest has not moved."""
+    return activity.operation_backlog(_log(spark, folder))
+
+
+def payment_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each counted payment with what its sender did in the 24 hours before it."""
+    return activity.payment_velocity(_eligible(spark, folder))
+
+
+def pseudonymised_copy(spark: SparkSession, folder: str, secret: str) -> DataFrame:
+    """Staged transactions stored for analysts, with accounts and operations under pseudonyms."""
+    wh = Warehouse.scratch(spark)
+    analysts.write_pseudonymised(wh, _staged_tx(spark, folder), secret)
+    return wh.read(TRANSACTIONS).select(*TX_COLUMNS)

@@ -92,3 +92,31 @@ def test_statement_balances(log):
     rows = [row("a", at(1), amount=10), row("b", at(1), amount=-3), row("c", at(3), amount=5, sender=2, receiver=1), row("d", at(3), amount=4, sender=1, receiver=1)]
     got = {(r.account, r.day.day): tuple(r)[3:] for r in activity.account_statement(log(*rows)).collect()}
     assert got == {(1, 1): (2, 10, 3, 7), (2, 1): (2, 3, 10, -7), (2, 3): (1, 5, 0, -2), (1, 3): (3, 4, 9, 2)}
+
+
+def test_backlog_keeps_operations_that_do_not_move(log):
+    rows = [
+        row("a", at(1), "queued"), row("b", at(1, 13), "queued"), row("b", at(3), "done"), row("c", at(3, 9), "queued"), row("a", at(5), "queued"),
+        row("a", at(5), "Queued"), row("d", at(3, 1), "done"), row("d", at(3, 1), "blocked"), row("d", at(7), "done"),
+    ]
+    got = {(r.day.day, r.status): tuple(r)[2:] for r in activity.operation_backlog(log(*rows, rows[0])).collect()}
+    assert got == {
+        (1, "queued"): (2, 2, at(1)),
+        (3, "queued"): (2, 1, at(1)), (3, "done"): (1, 1, at(3)), (3, "blocked"): (1, 1, at(3, 1)),
+        (5, "Queued"): (1, 1, at(5)), (5, "queued"): (1, 0, at(3, 9)), (5, "done"): (1, 0, at(3)), (5, "blocked"): (1, 0, at(3, 1)),
+        (7, "Queued"): (1, 0, at(5)), (7, "queued"): (1, 0, at(3, 9)), (7, "done"): (2, 1, at(3)),
+    }
+    assert activity.operation_backlog(log(*rows).limit(0)).count() == 0
+
+
+def test_velocity_counts_only_what_came_before(log):
+    instant = dt.timedelta(microseconds=1)
+    rows = [
+        row("a", at(1), amount=10), row("b", at(1), amount=20, receiver=3), row("c", at(2), amount=-5, currency=420), row("d", at(2) + instant),
+        row("e", at(2, 13) - instant, receiver=3), row("f", at(9)), row("g", at(9), sender=5),
+    ]
+    got = {r.operation_id: tuple(r)[6:] for r in activity.payment_velocity(log(*rows)).collect()}
+    assert got == {
+        "a": (0, 0, None, True), "b": (0, 0, None, True), "c": (2, 0, at(1), False), "d": (1, 0, at(2), False),
+        "e": (2, 100, at(2) + instant, False), "f": (0, 0, at(2, 13) - instant, False), "g": (0, 0, None, True),
+    }
