@@ -1,10 +1,11 @@
 """Licences named in documents, recognised by their names, notices and grants.
 
-A text is reduced to its words, with marks where lines and sentences end, so
-neither line wrapping nor comment signs part a notice.  Each known phrase
-becomes its identifier, and the identifiers in text order are matched against
-ordered rules.  A rule takes the identifiers it matches, so a later, more
-general rule sees only what is left.
+A text is cut into normalised sentences: words only, with marks where lines
+end, so neither line wrapping nor comment signs part a notice.  Each sentence is
+mapped to the identifiers of the licence names and grants it states, mostly
+none, and the identifiers in text order are matched against ordered rules.  A
+rule takes the identifiers it matches, so a later, more general rule sees only
+what is left.
 """
 
 from __future__ import annotations
@@ -171,14 +172,18 @@ _FOUND = _compiled(
 _MORE = _compiled(rf"(?: {LICENCE})?(?: only| or later| or any later version)?(?: with(?: \w+){{1,4}} exception(?: \d+)*)? (?:and|or)(?: or)? {_TERMS}{_any_name('m', True)}")
 # Tags part no phrase; those with the address of a licence stay.
 _TAG = re.compile(r"<(?![^<>]{0,300}creativecommons)/?[a-z][^<>]{0,300}>")
-_GAP = re.compile(r"[\W_]+")
+# Anything between two words but a single space.
+_GAP = re.compile(r"[\W_]{2,}|[^\w ]|_")
 _STOP = re.compile(r"[.!?][^\w\s]*\s|[\n\r][^\w\n\r]*[\n\r]")
-# Every known phrase holds one of these, so other texts need no search.  Tags and underscores can stand between words.
-_BETWEEN = r"(?:(?:<[^<>]{0,300}>|[\W_])+)"
-HINT = (
-    r"(?i)licen[sc]e|creative~?commons|attribution~|cc~by|cc0|public~domain|copyright|rights~reserved|permission~(?:is|to)~|redistribut"
-    r"|advertising~materials|endorse|hope~that~it|under~(?:the~)?(?:mit|expat|isc|zlib)~|apache|artistic|bsd|gpl|fdl|(?<![a-z0-9])(?:mit~0|mpl|epl|eupl|cddl|ofl|bsl|psf|wtfpl)"
-).replace("~", _BETWEEN)
+# A stop after one of these words, as before a list or a number, ends no sentence.
+_OPEN = ("under", "of", "the", "a", "an", "either", "and", "following", "terms", "conditions", "v", "version", "licence", "license")
+_END = re.compile(r"\." + "".join(rf"(?<!\b{word}\.)" for word in _OPEN))
+# Sentences without any of these state nothing about a licence.
+_HINT = _compiled(
+    rf"{LICENCE}|creative ?commons|attribution |cc by|cc0|public domain|copyright|rights reserved|permission (?:is|to) |redistribut|advertising materials"
+    r"|endorse|hope that it|\b(?:mit|expat|isc|zlib)(?:\n|$| (?:or|and|at|with)\b)|apache|artistic|bsd|gpl|fdl|\b(?:mit 0|mpl|epl|eupl|cddl|ofl|bsl|psf|wtfpl|unlicense)"
+    r"|documentation included|unencumbered|free software"
+)
 
 
 def _mark(gap: re.Match) -> str:
@@ -188,18 +193,29 @@ def _mark(gap: re.Match) -> str:
     return "." if _STOP.search(g) else "\n" if "\n" in g or "\r" in g else " "
 
 
-def identifiers(text: str) -> list[str]:
-    """The identifiers of the licence phrases in ``text``, in order."""
-    plain = f".{_GAP.sub(_mark, _TAG.sub("\n", text.lower())).strip()}."
-    found, at = [], 0
-    while m := _FOUND.search(plain, at):
+def sentences(text: str) -> list[str]:
+    """The normalised sentences of ``text``."""
+    return _END.split(_GAP.sub(_mark, _TAG.sub("\n", text.lower())).strip(" \n."))
+
+
+def sentence_identifiers(sentence: str) -> list[str]:
+    """The identifiers of what a normalised sentence says about licences, in order."""
+    if not _HINT.search(sentence):
+        return []
+    found, at, whole = [], 0, f".{sentence}."
+    while m := _FOUND.search(whole, at):
         while m:
             found.append(m.lastgroup.split("_", 1)[1])
             at = m.end()
-            m = _MORE.match(plain, at)
+            m = _MORE.match(whole, at)
     return found
 
 
+def identifiers(text: str) -> list[str]:
+    """The identifiers of all sentences of ``text``, in order."""
+    return [i for s in sentences(text) for i in sentence_identifiers(s)]
+
+
 @lru_cache(10_000)
 def apply_rules(ids: tuple[str, ...]) -> tuple[list[str], list[str]]:
     """The licences that ``ids`` mean, in rule order and each once, and the identifiers no rule took."""
@@ -229,7 +245,6 @@ def find_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
             columns = [pa.array(ids, lists), *(pa.array([m[k] for m in meant], lists) for k in (0, 1))]
             yield pa.record_batch([b.column(0), *columns], names=[key, "sentence_ids", "licences", "leftover_ids"])
 
-    body = F.col(text).cast("string")
-    rows = docs.select(F.col(key), F.when(body.rlike(HINT), body).alias(f"{key} text"))
+    rows = docs.select(F.col(key), F.col(text).cast("string").alias(f"{key} text"))
     kind = docs.schema[key].dataType.simpleString()
     return rows.mapInArrow(run, f"`{key}` {kind}, sentence_ids array<string>, licences array<string>, leftover_ids array<string>")

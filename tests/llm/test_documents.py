@@ -339,6 +339,14 @@ def test_licences_between_tags_and_underscores(spark):
     assert found == {i: licences.identifiers(t) for i, t in enumerate(texts)}
 
 
+def test_sentences_map_to_identifiers():
+    text = "Some_code.  Released under the terms of\n// MIT.\n\nLicensed under v. 2.0 of the\nGPL! Made with care, mit Liebe."
+    assert licences.sentences(text) == ["some code", "released under the terms of\nmit", "licensed under v.2 0 of the\ngpl", "made with care mit liebe"]
+    assert [licences.sentence_identifiers(s) for s in licences.sentences(text)][::3] == [[], []]
+    assert licences.sentence_identifiers("released under the terms of\nmit") == ["mit"]
+    assert licences.sentences("") == [""] and licences.identifiers(" \n.") == []
+
+
 def test_standard_licence_texts(spark):
     expected = {
         MIT_TEXT: ["MIT"],
