@@ -1,10 +1,10 @@
 """Passages of many words that an earlier document already holds, found with automata of recurring phrases.
 
 Of every passage one phrase is chosen by its hash, the same one wherever the
-passage stands.  Phrases that occur in several documents are compiled into
-Aho-Corasick automata, one per batch of documents and only from the phrases
-known to recur in them, and the documents are streamed through to locate every
-occurrence.  Passages around the occurrences are then compared exactly across
+passage stands.  The words of phrases chosen in several documents are stored and
+compiled into Aho-Corasick automata, one per batch of documents and only from
+the phrases that were chosen in them, and the documents are streamed through to
+locate every occurrence.  Passages around the occurrences are then compared exactly across
 documents.
 """
 
@@ -48,22 +48,19 @@ def passages(w: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return at, hashes, _least_ahead(phrases, size - PHRASE + 1)[at]
 
 
-def _locate(w: Words, texts: list[int], known: np.ndarray) -> np.ndarray:
-    """Whether one of the ``known`` phrases starts at each word, found by streaming ``texts`` through an automaton."""
+def _locate(w: Words, n_texts: int, phrases: list[bytes]) -> np.ndarray:
+    """Whether one of the ``phrases`` starts at each word, found by streaming the texts through an automaton."""
     found = np.zeros(len(w.starts), bool)
-    start, phrase = w.runs(PHRASE)
-    _, one = np.unique(phrase, return_index=True)
-    one = one[np.isin(phrase[one], known)]
-    if not len(one):
+    if not phrases:
         return found
     automaton = ahocorasick.Automaton()
-    for i in start[one]:
+    for phrase in phrases:
         # One character per byte, so places in the text are places in its bytes.
-        pattern = f" {w.joined(i, i + PHRASE).decode('latin-1')} "
+        pattern = f" {phrase.decode('latin-1')} "
         automaton.add_word(pattern, len(pattern))
     automaton.make_automaton()
     lengths = w.ends - w.starts + 1
-    for t in texts:
+    for t in range(n_texts):
         a, b = w.first[t], w.first[t + 1]
         places = np.cumsum(lengths[a:b]) - lengths[a:b]
         hits = [end + 1 - length for end, length in automaton.iter(f" {w.joined(a, b).decode('latin-1')} ")]
@@ -72,7 +69,7 @@ def _locate(w: Words, texts: list[int], known: np.ndarray) -> np.ndarray:
 
 
 def _chosen_phrases(texts: DataFrame, size: int) -> DataFrame:
-    """``phrase`` and ``doc`` for every phrase chosen in a document, once for each document."""
+    """Hash and ``words`` of every phrase chosen in a document, once for each ``doc``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in pieces(batches, 1):
@@ -82,9 +79,14 @@ def _chosen_phrases(texts: DataFrame, size: int) -> DataFrame:
             doc, phrase = w.text_of[at][order], phrase[order]
             new = np.ones(len(doc), bool)
             new[1:] = (doc[1:] != doc[:-1]) | (phrase[1:] != phrase[:-1])
-            yield pa.record_batch([pa.array(phrase[new].view(np.int64)), b.column(0).take(pa.array(doc[new]))], names=["phrase", "doc"])
+            doc, phrase = doc[new], phrase[new]
+            start, known = w.runs(PHRASE)
+            by_hash = np.argsort(known)
+            first = start[by_hash[np.searchsorted(known, phrase, sorter=by_hash)]] if len(phrase) else []
+            words = pa.array([w.joined(i, i + PHRASE) for i in first], pa.binary())
+            yield pa.record_batch([pa.array(phrase.view(np.int64)), words, b.column(0).take(pa.array(doc))], names=["phrase", "words", "doc"])
 
-    return texts.mapInArrow(run, f"phrase bigint, doc {texts.schema['doc'].dataType.simpleString()}")
+    return texts.mapInArrow(run, f"phrase bigint, words binary, doc {texts.schema['doc'].dataType.simpleString()}")
 
 
 def _candidates(texts: DataFrame, size: int) -> DataFrame:
@@ -97,10 +99,8 @@ def _candidates(texts: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in pieces((b.filter(b.column(2).is_valid()) for b in batches), 1):
             w = split_words(b.column(1))
-            asked = b.column(2)
-            known = np.unique(asked.flatten().to_numpy(zero_copy_only=False)).view(np.uint64)
             at, hashes, phrase = passages(w, size)
-            located = np.r_[0, np.cumsum(_locate(w, range(b.num_rows), known))]
+            located = np.r_[0, np.cumsum(_locate(w, b.num_rows, b.column(2).flatten().unique().to_pylist()))]
             near = located[at + size - PHRASE + 1] > located[at]
             at, hashes, phrase = at[near], hashes[near], phrase[near]
             if not len(at):
@@ -134,13 +134,15 @@ def with_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
 
     A passage is ``size`` consecutive words; ``start`` is the first word of
     the first passage and ``n`` the number of passages that begin one word
-    after the other.  Documents are ordered by key; a null key comes before
-    all others, and rows with equal keys are one document.
+    after the other.  Documents are ordered by key, and rows with equal keys
+    are one document.  A row without a key has no place in that order, so it is
+    compared with none and has no repeats.
     """
     texts = docs.select(F.col(key).alias("doc"), F.col(text).cast("string").alias("text"))
     chosen = _chosen_phrases(texts, size)
-    shared = saved(chosen.groupBy("phrase").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("phrase"))
-    asked = saved(chosen.join(shared, "phrase").groupBy("doc").agg(F.collect_set("phrase").alias("phrases")))
+    recurring = chosen.groupBy("phrase", "words").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b")
+    shared = saved(recurring.select("phrase", "words"))
+    asked = saved(chosen.select("phrase", "doc").join(shared, "phrase").groupBy("doc").agg(F.collect_set("words").alias("phrases")))
 
     # Both joins shuffle the same rows, so Spark moves the texts once.
     found = _candidates(texts.join(asked, "doc", "left"), size)
