@@ -108,6 +108,15 @@ def staged_transaction_columns() -> list[Column]:
     return [F.lower("operation_id").alias("operation_id")] + [F.col(c) for c in TRANSACTIONS.columns[1:]]
 
 
+def source_spelling() -> Column:
+    """The operation id of a source row if staging it changes its spelling, else NULL.
+
+    Two source rows that differ only in capitals are two staged rows that look
+    alike; a load that adds rows to a day tells them apart by this.
+    """
+    return F.when(F.col("operation_id") != F.lower("operation_id"), F.col("operation_id")).alias("source_operation_id")
+
+
 def classify_transactions(df: DataFrame) -> DataFrame:
     """Distinct source rows with a timestamp, each with its data ``day`` and reject ``reason``.
 

@@ -9,7 +9,7 @@ stored mart.  All are grouped DataFrame jobs over the same inputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxmart.functions.dates import day_of
@@ -179,42 +179,46 @@ def mart_diff(new: DataFrame, old: DataFrame) -> DataFrame:
     (every stored row equals the computed one in all four measures) or
     ``changed``; with two stored rows ``amount_old`` is the larger.
     """
-    keys = list(MART.key)
-    stored = old.where(F.col("date_update").isNotNull())
-    days = stored.select("date_update").distinct()
-    fresh = new.join(days, "date_update", "left_semi").select(
-        *keys, *[F.col(m).alias(f"_new_{m}") for m in MEASURES], F.lit(True).alias("_has_new")
-    )
-    equal = F.lit(True)
-    for m in MEASURES:
-        equal = equal & F.col(m).eqNullSafe(F.col(f"_new_{m}"))
-    old_side = (
-        stored.join(fresh, keys, "left")
-        .groupBy(*keys)
-        .agg(
-            F.max("amount_total").alias("amount_old"),
-            F.count(F.lit(1)).alias("_n_old"),
-            F.count(F.when(equal, 1)).alias("_n_equal"),
-        )
-        .withColumn("_has_old", F.lit(True))
-    )
-    both = fresh.select(*keys, F.col("_new_amount_total").alias("amount_new"), "_has_new").join(
-        old_side, keys, "full"
+    both = _fresh_and_stored(new, old).groupBy(*MART.key).agg(
+        F.max("fresh").alias("fresh"),
+        F.min("stored").alias("least"),
+        F.max("stored").alias("most"),
+        F.max("stored.amount_total").alias("amount_old"),
     )
+    stored_day = F.max(F.col("most").isNotNull()).over(Window.partitionBy("date_update"))
     change = (
-        F.when(F.col("_has_old").isNull(), F.lit("new"))
-        .when(F.col("_has_new").isNull(), F.lit("gone"))
-        .when(F.col("_n_equal") == F.col("_n_old"), F.lit("same"))
+        F.when(F.col("most").isNull(), F.lit("new"))
+        .when(F.col("fresh").isNull(), F.lit("gone"))
+        .when((F.col("least") == F.col("fresh")) & (F.col("most") == F.col("fresh")), F.lit("same"))
         .otherwise(F.lit("changed"))
     )
-    return both.select(*keys, change.alias("change"), "amount_new", "amount_old")
+    return (
+        both.where(F.col("date_update").isNotNull())
+        .withColumn("stored_day", stored_day)
+        .where("stored_day")
+        .select(*MART.key, change.alias("change"), F.col("fresh.amount_total").alias("amount_new"), "amount_old")
+    )
+
+
+def _fresh_and_stored(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Rows of both marts under their keys, with the measures in ``fresh`` or ``stored`` and null in the other.
+
+    Putting the marts side by side by grouping computes the fresh one once; joining it more than once would not.
+    """
+    measures = F.struct(*MEASURES)
+    return new.select(*MART.key, measures.alias("fresh")).unionByName(
+        old.select(*MART.key, measures.alias("stored")), allowMissingColumns=True
+    )
 
 
 def stale_mart_groups(new: DataFrame, old: DataFrame) -> DataFrame:
     """Stored rows on a freshly computed day whose group the fresh computation no longer yields."""
-    keys = list(MART.key)
-    days = new.select("date_update").distinct()
-    return old.join(days, "date_update", "left_semi").join(new.select(*keys), keys, "left_anti").select(*MART.columns)
+    computed = F.col("fresh").isNotNull()
+    rows = _fresh_and_stored(new, old).where(F.col("date_update").isNotNull()).withColumns({
+        "fresh_day": F.max(computed).over(Window.partitionBy("date_update")),
+        "fresh_group": F.max(computed).over(Window.partitionBy(*MART.key)),
+    })
+    return rows.where("stored IS NOT NULL AND fresh_day AND NOT fresh_group").select(*MART.key, "stored.*").select(*MART.columns)
 
 
 __all__ = [

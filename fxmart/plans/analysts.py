@@ -39,4 +39,5 @@ def write_pseudonymised(wh: Warehouse, staged: DataFrame, secret: str) -> None:
         "account_number_to": account_pseudonym(secret, F.col("account_number_to")),
         "day": day_of("transaction_dt"),
     }
-    wh.load_whole(TRANSACTIONS, staged.withColumns(hidden))
+    # Columns beyond the table's own are left out: among them can be the operation id as the source spells it.
+    wh.load_whole(TRANSACTIONS, staged.select(*TRANSACTIONS.columns).withColumns(hidden))

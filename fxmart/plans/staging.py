@@ -27,6 +27,7 @@ from fxmart.operators.quality import (
     classify_rates,
     classify_transactions,
     rate_fits,
+    source_spelling,
     staged_transaction_columns,
     text_fits,
     transaction_reject_rule,
@@ -129,7 +130,7 @@ def plan_transaction_load(source: DataFrame, days: Iterable[dt.date | str]) -> L
         return LoadPlan(TRANSACTIONS_SOURCE, [], empty, empty, set(), set())
     classified, path = work_table(classify_transactions(_restrict(source, "transaction_dt", days)), "load-transactions")
     valid_days, reject_days = _day_counts(classified, "day", F.col("reason").isNull())
-    staged = classified.where(F.col("reason").isNull()).select(*staged_transaction_columns(), "day")
+    staged = classified.where(F.col("reason").isNull()).select(*staged_transaction_columns(), source_spelling(), "day")
     rejects = _reject_rows(
         classified.where(F.col("reason").isNotNull()), format_line(TRANSACTION_LINES), TRANSACTIONS_SOURCE
     )

@@ -121,9 +121,9 @@ class Warehouse:
         return f"{_quote(self.database)}.{_quote(spec.name)}"
 
     def stored_columns(self, spec: TableSpec) -> list[str]:
-        """Column order of the stored table: data columns, then partition columns."""
+        """Column order of the stored table: data columns, stored-only columns, then partition columns."""
         data = [c for c in spec.columns if c not in spec.partition]
-        return data + list(spec.partition)
+        return data + [f.name for f in spec.stored_only] + list(spec.partition)
 
     def create(self, specs: Iterable[TableSpec] = ALL_TABLES) -> None:
         loc = f" LOCATION '{self.location}'" if self.location else ""
@@ -132,7 +132,7 @@ class Warehouse:
             self.create_table(spec)
 
     def _table_ddl(self, spec: TableSpec) -> str:
-        types = {f.name: f.dataType for f in spec.schema.fields}
+        types = {f.name: f.dataType for f in (*spec.schema.fields, *spec.stored_only)}
         types.update({p: t for p, t in spec.partition_types.items() if p not in types})
         cols = ", ".join(f"{_quote(c)} {_ddl_type(types[c])}" for c in self.stored_columns(spec))
         parts = ", ".join(_quote(p) for p in spec.partition)
@@ -162,6 +162,10 @@ class Warehouse:
         extra = [p for p in spec.partition if p not in spec.columns]
         return self.spark.table(self.qualified(spec)).select(*spec.columns, *extra)
 
+    def read_as_loaded(self, spec: TableSpec) -> DataFrame:
+        """The whole table with its stored-only columns, for loads that add to it."""
+        return self.spark.table(self.qualified(spec))
+
     def scan(self, spec: TableSpec, first_day: dt.date | str, last_day: dt.date | str) -> DataFrame:
         """Rows of an inclusive day range, read from those partitions only."""
         day_col = spec.partition[0]
@@ -187,9 +191,10 @@ class Warehouse:
         A single-partition write keeps its upstream partitioning, which
         adaptive execution has already sized.  Within a day, files are sorted
         by the table's ``sort_by`` columns, so their min/max statistics serve
-        reads by those.
+        reads by those.  Stored-only columns that ``df`` lacks are left empty.
         """
-        rows = df.select(*self.stored_columns(spec))
+        absent = {f.name: F.lit(None).cast(f.dataType) for f in spec.stored_only if f.name not in df.columns}
+        rows = df.withColumns(absent).select(*self.stored_columns(spec))
         if n_partitions is None or n_partitions > 1:
             rows = rows.hint("rebalance", *spec.partition)
         return rows.sortWithinPartitions(*spec.partition, *spec.sort_by)

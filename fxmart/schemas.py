@@ -36,7 +36,9 @@ class TableSpec:
     ``name`` is the catalog table name, ``schema`` the data columns in load
     order, ``ts_col`` the timestamp whose calendar date is the row's data day,
     ``partition`` the partition column(s) appended after the data columns and
-    ``sort_by`` the order of rows within a partition's files.
+    ``sort_by`` the order of rows within a partition's files.  ``stored_only``
+    columns are kept with the rows for the loads' own use and are not part of
+    what a reader of the table sees.
     """
 
     name: str
@@ -48,6 +50,7 @@ class TableSpec:
     byte_limits: dict[str, int] = field(default_factory=dict)
     enforce_key: bool = False
     sort_by: tuple[str, ...] = ()
+    stored_only: tuple[T.StructField, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -137,6 +140,8 @@ TRANSACTIONS = TableSpec(
     byte_limits={"country": 2000, "status": 500, "transaction_type": 500},
     enforce_key=False,
     sort_by=("transaction_dt",),
+    # The id as the source spells it, where lower-casing changed it.
+    stored_only=(T.StructField("source_operation_id", T.StringType()),),
 )
 
 RATES = TableSpec(

@@ -5,7 +5,8 @@ days after its timestamp and an exact repeat can arrive again later.  Each
 micro-batch is classified with the batch staging rules and merged into the
 day partitions it touches: rows already staged (or already quarantined) are
 removed with an anti-join against those partitions, and only the remainder
-is appended.  Because the merge is idempotent, a micro-batch replayed after
+is appended.  Rows are compared as the source spells them, so two that differ
+only in the capitals of their operation id are both staged, as in a batch load.  Because the merge is idempotent, a micro-batch replayed after
 a failure or restart adds nothing twice, and no watermark is needed: no late
 row is ever dropped.  The mart is refreshed for every day a batch holds valid
 rows of, staged before or not, so a replay also finishes a batch that stopped
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fxmart.operators.metrics import global_metrics
-from fxmart.operators.quality import classify_transactions, staged_transaction_columns
+from fxmart.operators.quality import classify_transactions, source_spelling, staged_transaction_columns
 from fxmart.plans.mart import merge_into_mart
 from fxmart.plans.staging import TRANSACTIONS_SOURCE, _day_counts, _reject_rows
 from fxmart.plans.warehouse import Warehouse
@@ -51,9 +52,15 @@ def stage_batch(wh: Warehouse, batch: DataFrame) -> list[dt.date]:
         days = sorted(valid_days | reject_days)
         if not days:
             return []
-        staged = classified.where(F.col("reason").isNull()).select(*staged_transaction_columns(), "day").distinct()
-        existing = wh.read(TRANSACTIONS).where(F.col("day").isin(days))
-        new_rows = staged.join(existing, [*TRANSACTIONS.columns, "day"], "left_anti").persist()
+        valid = classified.where(F.col("reason").isNull())
+        existing = wh.read_as_loaded(TRANSACTIONS).where(F.col("day").isin(days)).withColumn(
+            "operation_id", F.coalesce("source_operation_id", "operation_id")
+        )
+        new_rows = (
+            valid.join(existing, [*TRANSACTIONS.columns, "day"], "left_anti")
+            .select(*staged_transaction_columns(), source_spelling(), "day")
+            .persist()
+        )
         gained = sorted(r[0] for r in new_rows.select("day").distinct().collect())
         if gained:
             wh.append(TRANSACTIONS, new_rows, n_partitions=len(gained))

@@ -47,6 +47,11 @@ def test_flagship_plan(spark):
     assert plan.count("txn_source.parquet") == 1
 
 
+@pytest.mark.parametrize("query", [queries.mart_diff, queries.stale_mart_groups])
+def test_comparing_marts_computes_the_fresh_one_once(spark, query):
+    assert plan_text(query(spark, data_dir("sf0.001"))).count("txn_source.parquet") == 1
+
+
 def test_single_day_reads_a_time_range(spark):
     plan = plan_text(queries.global_metrics_day(spark, data_dir("sf0.001")))
     assert "GreaterThanOrEqual(transaction_dt" in plan and "LessThan(transaction_dt" in plan

@@ -44,6 +44,14 @@ def test_mart_of_the_copy_is_the_same(spark, table):
     assert all(re.fullmatch(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", i) for i in ids)
 
 
+def test_copy_holds_no_source_spelling_of_an_operation(spark):
+    staged = read_input(spark, data_dir("sf0.001"), "txn_staged").withColumn("source_operation_id", F.upper("operation_id"))
+    wh = Warehouse.scratch(spark)
+    analysts.write_pseudonymised(wh, staged, SECRET)
+    copy = wh.read_as_loaded(TRANSACTIONS)
+    assert copy.count() > 0 and copy.where("source_operation_id IS NOT NULL").count() == 0
+
+
 def test_refuses_without_writing(spark, monkeypatch):
     staged = read_input(spark, data_dir("sf0.001"), "txn_staged")
     wh = Warehouse.scratch(spark)

@@ -6,9 +6,12 @@ import datetime as dt
 import os
 import uuid
 
+from pyspark.sql import functions as F
+
+from fxmart.plans.staging import stage_transactions
 from fxmart.plans.warehouse import Warehouse, shared_work_dir
 from fxmart.schemas import MART, RATES, REJECTS, TRANSACTIONS, TRANSACTIONS_SCHEMA
-from fxmart.streaming.extract_files import EXTRACT_LINES, ingest_batch
+from fxmart.streaming.extract_files import EXTRACT_LINES, ingest_batch, logical_name
 from fxmart.streaming.staging_stream import read_transaction_stream, refresh_batch, stage_batch, start_staging_stream
 
 
@@ -39,6 +42,37 @@ def test_stream_stages_late_and_repeated_rows_once(spark):
     assert wh.read(TRANSACTIONS).count() == 5
 
 
+def test_rows_that_differ_in_the_capitals_of_their_id_are_all_staged_once(spark):
+    small, capital = "0000000a-0000-4000-8000-00000000000b", "0000000A-0000-4000-8000-00000000000B"
+    mixed = "0000000a-0000-4000-8000-00000000000B"
+    # Made-up batches: both spellings together, one again, a third one later, and everything once more.
+    batches = [[row(1, 1, op=small), row(1, 1, op=capital)], [row(1, 1, op=capital)], [row(1, 1, op=mixed)]]
+    batches.append([r for b in batches for r in b])
+    wh = Warehouse.scratch(spark)
+    for batch, expected in zip(batches, (2, 2, 3, 3)):
+        stage_batch(wh, spark.createDataFrame(batch, TRANSACTIONS_SCHEMA))
+        assert [r.operation_id for r in wh.read(TRANSACTIONS).collect()] == [small] * expected
+
+
+def test_stream_knows_rows_that_a_batch_load_staged(spark):
+    wh = Warehouse.scratch(spark)
+    # Made-up rows, one with a capital letter in its id.
+    rows = spark.createDataFrame([row(1, 1), row(2, 1, op="0000000A-0000-4000-8000-000000000002")], TRANSACTIONS_SCHEMA)
+    stage_transactions(wh, rows, ["2022-10-01"])
+    stage_batch(wh, rows)
+    assert wh.read(TRANSACTIONS).count() == 2
+
+
+def test_logical_name_is_the_same_in_every_kind_of_delivery(spark):
+    name = "transactions/2022-10-01/part 1+2.tsv"
+    folder = os.path.join(shared_work_dir(spark), f"names-{uuid.uuid4().hex[:8]}")
+    spark.createDataFrame([(name, "a line")], "file_name string, line string").write.partitionBy("file_name").text(folder)
+    written = spark.read.option("recursiveFileLookup", "true").text(folder).select(logical_name(F.col("_metadata.file_path")))
+    assert [r[0] for r in written.collect()] == [name]
+    plain = spark.createDataFrame([("file:/in/late/transactions/2022-10-01/a.tsv",)], "p string").select(logical_name(F.col("p")))
+    assert plain.first()[0] == "transactions/2022-10-01/a.tsv"
+
+
 def test_replay_fills_the_mart_after_a_stop_between_staging_and_mart(spark):
     wh = Warehouse.scratch(spark)
     # Made-up base-currency rows of one day.
