@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import json
 import math
+import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +39,9 @@ CONTEXT = 24
 CUES = r"(?i)\b(token|secret|password|passwd|pwd|key|apikey|bearer|credential|auth|tel|phone|telephone|mobile|cell|fax|call|telefon|teléfono|téléphone)\b"
 
 FEATURE_VALUES = 64
+# Numbers of an array that one running aggregate takes at a time, and a position after every text's end.
+BLOCK = 128
+FAR = 2**31 - 1
 
 
 def labelers(x: Column) -> dict[str, Column]:
@@ -66,22 +71,46 @@ def features(x: Column) -> Column:
     )
 
 
-def _locate(found: str, gaps: str) -> Column:
-    """Spans of the matches ``found``, which stand between the ``gaps``; positions count code points."""
-    kind = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
+def running(values: Column, merge: Callable[[Column, Column], Column], start: int) -> Column:
+    """``merge`` of each number of the array and all before it; ``start`` is its neutral value.
 
-    def step(acc: Column, x: Column) -> Column:
-        start = acc["at"] + F.length(x["gap"])
-        end = start + F.length(x["value"])
-        span = F.struct(
-            start.alias("start"), end.alias("end"), x["value"].alias("value"),
-            F.right(x["gap"], F.lit(CONTEXT)).alias("before"), F.left(x["next"], F.lit(1)).alias("after"),
-        )
-        return F.struct(end.alias("at"), F.array_append(acc["spans"], span).alias("spans"))
+    Appending copies an array, so the numbers are taken in blocks: a text with
+    very many spans then takes time nearly in proportion to them.
+    """
+    none = F.array().cast("array<int>")
+
+    def last(x: Column) -> Column:
+        return F.coalesce(F.get(x, F.size(x) - 1), F.lit(start))
+
+    def block(numbers: Column) -> Column:
+        return F.aggregate(numbers, none, lambda done, v: F.array_append(done, merge(last(done), v)))
+
+    def add(acc: Column, x: Column) -> Column:
+        moved = F.transform(x, lambda v: merge(acc["before"], v))
+        return F.struct(merge(acc["before"], last(x)).alias("before"), F.array_append(acc["blocks"], moved).alias("blocks"))
+
+    def total(numbers: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(numbers), F.lit(BLOCK))
+        blocks = F.transform(starts, lambda at: block(F.slice(numbers, at, F.lit(BLOCK))))
+        return F.when(F.size(numbers) > 0, F.aggregate(blocks, zero, add, lambda acc: F.flatten(acc["blocks"]))).otherwise(none)
+
+    zero = F.struct(F.lit(start).alias("before"), F.array().cast("array<array<int>>").alias("blocks"))
+    # As the argument of a function, the array is computed once and not again for every block.
+    return F.get(F.transform(F.array(values), total), F.lit(0))
 
+
+def _lengths(found: str, gaps: str) -> Column:
+    """Code points from the end of the match before, or the start of the text, to the end of each match."""
+    return F.transform(found, lambda v, i: F.length(v) + F.length(F.get(gaps, i)))
+
+
+def _locate(found: str, gaps: str, ends: str) -> Column:
+    """Spans of the matches ``found``, which stand between the ``gaps`` and end at ``ends``; positions count code points."""
     parts = F.transform(found, lambda v, i: F.struct(v.alias("value"), F.get(gaps, i).alias("gap"), F.get(gaps, i + 1).alias("next")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("spans"))
-    return F.when(F.size(found) > 0, F.aggregate(parts, start, step, lambda acc: acc["spans"])).otherwise(F.array().cast(kind))
+    return F.zip_with(parts, ends, lambda x, end: F.struct(
+        (end - F.length(x["value"])).alias("start"), end.alias("end"), x["value"].alias("value"),
+        F.right(x["gap"], F.lit(CONTEXT)).alias("before"), F.left(x["next"], F.lit(1)).alias("after"),
+    ))
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -104,7 +133,9 @@ def _spans(docs: DataFrame, key: str, text: str) -> DataFrame:
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("t"))
     rows = rows.withColumns({f"{k}_found": F.regexp_extract_all("t", F.lit(p), F.lit(0)) for k, p in PATTERNS.items()})
     rows = rows.withColumns({f"{k}_gaps": F.when(F.size(f"{k}_found") > 0, F.split("t", p, -1)) for k, p in PATTERNS.items()})
-    located = rows.select("key", *[_locate(f"{k}_found", f"{k}_gaps").alias(k) for k in PATTERNS])
+    rows = rows.withColumns({f"{k}_lengths": _lengths(f"{k}_found", f"{k}_gaps") for k in PATTERNS})
+    rows = rows.withColumns({f"{k}_ends": running(F.col(f"{k}_lengths"), operator.add, 0) for k in PATTERNS})
+    located = rows.select("key", *[_locate(f"{k}_found", f"{k}_gaps", f"{k}_ends").alias(k) for k in PATTERNS])
     return located.select("key", *[_only_valid(k).alias(k) for k in PATTERNS])
 
 
@@ -189,10 +220,24 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
             x["end"].alias("end"), x["value"].alias("value"),
         ))
 
-    def added(kind: str) -> Column:
-        free = F.filter(kind, lambda x: ~F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
-        return F.filter(free, model.accepts) if model else F.slice(free, 1, 0)
+    base = [named(i, k, F.col(k)) for i, k in enumerate(PATTERNS) if k in BASE]
+    more = [named(i, k, F.filter(k, model.accepts)) for i, k in enumerate(PATTERNS) if k not in BASE and model]
+    spans = found.select(F.col("key").alias(key), F.sort_array(F.concat(*base, *more)).alias("spans"))
+    return spans.withColumn("spans", _without_overlaps("spans")) if model else spans
+
+
+def _without_overlaps(spans: str) -> Column:
+    """``spans``, in order, without those of further kinds that overlap one of a fixed pattern."""
+
+    def fixed(x: Column) -> Column:
+        return x["rank"] < len(BASE)
 
-    base = F.concat(*[named(i, k, F.col(k)) for i, k in enumerate(BASE)])
-    extra = [named(i, k, added(k)) for i, k in enumerate(PATTERNS) if k not in BASE]
-    return found.withColumn("base", base).select(F.col("key").alias(key), F.sort_array(F.concat("base", *extra)).alias("spans"))
+    # How far the fixed spans up to here reach, and where the next one begins.
+    reach = running(F.transform(spans, lambda x: F.when(fixed(x), x["end"]).otherwise(0)), F.greatest, 0)
+    begins = F.transform(F.reverse(spans), lambda x: F.when(fixed(x), x["start"]).otherwise(FAR))
+    near = F.zip_with(reach, F.reverse(running(begins, F.least, FAR)), lambda a, b: F.struct(a.alias("reach"), b.alias("next")))
+    judged = F.zip_with(spans, near, lambda x, n: F.struct(
+        x.alias("span"), (fixed(x) | ((n["reach"] <= x["start"]) & (n["next"] >= x["end"]))).alias("stays")
+    ))
+    both = F.exists(spans, fixed) & F.exists(spans, lambda x: ~fixed(x))
+    return F.when(both, F.transform(F.filter(judged, lambda x: x["stays"]), lambda x: x["span"])).otherwise(F.col(spans))
