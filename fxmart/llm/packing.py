@@ -31,11 +31,19 @@ REMEMBERED_WORDS = 3_000_000
 LEFT_PER_TASK = 200_000
 
 
+def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of all runs that begin at ``starts`` and have ``lengths``, one run after the other."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - (ends - lengths), lengths) + np.arange(int(ends[-1]) if len(ends) else 0)
+
+
 class WordTokenizer:
     """Token ids of whole texts for a vocabulary that never joins words across white space.
 
     Each distinct word is encoded once and looked up afterwards, which gives
-    the same ids as encoding the text.
+    the same ids as encoding the text.  Words are looked up by hash and then
+    compared letter by letter; a text with a word whose hash belongs to another
+    word is encoded as a whole.
     """
 
     def __init__(self, file: str):
@@ -45,6 +53,7 @@ class WordTokenizer:
     def _forget(self) -> None:
         self.keys, self.at = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self.letters, self.letters_at, self.sizes = np.zeros(0, np.uint8), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _learn(self, words: Words, which: np.ndarray, keys: np.ndarray) -> None:
         if len(self.keys) > REMEMBERED_WORDS:
@@ -54,11 +63,27 @@ class WordTokenizer:
         lengths = np.array([len(x) for x in new], np.int64)
         at = len(self.ids) + np.cumsum(lengths) - lengths
         self.ids = np.concatenate([self.ids, np.array([i for x in new for i in x], np.uint32)])
+        sizes = words.ends[which] - words.starts[which]
+        letters_at = len(self.letters) + np.cumsum(sizes) - sizes
+        self.letters = np.concatenate([self.letters, words.data[spread(words.starts[which], sizes)]])
         to = np.searchsorted(self.keys, keys)
-        self.keys, self.at, self.lengths = (
-            np.insert(old, to, x) for old, x in ((self.keys, keys), (self.at, at), (self.lengths, lengths))
+        self.keys, self.at, self.lengths, self.letters_at, self.sizes = (
+            np.insert(old, to, x)
+            for old, x in (
+                (self.keys, keys), (self.at, at), (self.lengths, lengths), (self.letters_at, letters_at), (self.sizes, sizes)
+            )
         )
 
+    def _mistaken(self, words: Words, found: np.ndarray) -> np.ndarray:
+        """The texts holding a word that differs from the remembered one at ``found``."""
+        sizes = words.ends - words.starts
+        other = sizes != self.sizes[found]
+        alike = np.flatnonzero(~other)
+        differs = words.data[spread(words.starts[alike], sizes[alike])] != self.letters[spread(self.letters_at[found[alike]], sizes[alike])]
+        if differs.any():
+            other[np.repeat(alike, sizes[alike])[differs]] = True
+        return np.unique(words.text_of[other])
+
     def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         i = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
         return i, (self.keys[i] == keys) if len(self.keys) else np.zeros(len(keys), bool)
@@ -75,11 +100,13 @@ class WordTokenizer:
                 self._learn(words, which[~known], keys[~known])
                 i, _ = self._find(keys)
         lengths, at = self.lengths[i][back], self.at[i][back]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        flat = self.ids[np.repeat(at - (ends - lengths), lengths) + np.arange(total)]
-        cuts = np.concatenate([[0], ends])[words.first]
-        return [np.append(flat[a:b], np.uint32(END_OF_TEXT)) for a, b in zip(cuts[:-1], cuts[1:])]
+        flat = self.ids[spread(at, lengths)]
+        cuts = np.concatenate([[0], np.cumsum(lengths)])[words.first]
+        encoded = [np.append(flat[a:b], np.uint32(END_OF_TEXT)) for a, b in zip(cuts[:-1], cuts[1:])]
+        for row in self._mistaken(words, i[back]):
+            ids = self.tokenizer.encode(column[int(row)].as_py(), add_special_tokens=False).ids
+            encoded[row] = np.array([*ids, END_OF_TEXT], np.uint32)
+        return encoded
 
 
 @lru_cache(maxsize=1)

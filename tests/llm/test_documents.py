@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import operator
 import os
 import random
 from collections import Counter, defaultdict
@@ -24,6 +26,7 @@ from fxmart.llm import (
     quality,
     sharding,
     simhash,
+    words,
 )
 
 SCHEMA = "doc_id bigint, text string, shard string, quality string"
@@ -115,6 +118,52 @@ def test_personal_data(spark):
     assert found[10] == found[11] == found[12] == []
 
 
+def test_very_many_spans_in_one_text(spark):
+    # Made-up addresses.
+    parts, expected, at = [], [], 0
+    for i in range(3000):
+        word = f"user{i}@mail.example"
+        parts.append(word)
+        expected.append((at, at + len(word)))
+        at += len(word) + 1
+    text = " ".join(parts)
+    rows = spark.createDataFrame([(1, text), (2, "é " + parts[0])], "doc_id long, text string")
+    found = {r.doc_id: [(s.start, s.end) for s in r.spans if s.kind == "email"] for r in personal.find_personal_data(rows).collect()}
+    assert found == {1: expected, 2: [(2, 2 + len(parts[0]))]}
+
+
+def test_running_aggregates(spark):
+    values = [(i * 37) % 101 for i in range(1000)]
+    rows = spark.createDataFrame([(values[:n],) for n in (0, 1, 127, 128, 129, 1000)], "v array<int>")
+    got = rows.select("v", personal.running(F.col("v"), operator.add, 0), personal.running(F.col("v"), F.greatest, 0)).collect()
+    for v, sums, most in got:
+        assert sums == list(itertools.accumulate(v)) and most == list(itertools.accumulate(v, max))
+
+
+def test_further_spans_never_overlap_fixed_ones(spark):
+    kinds = {"email": 0, "secret": 4}
+    # Made-up spans: apart, touching, inside, around, and overlapping on either side.
+    fixed, more = [(10, 20), (12, 14), (40, 50)], [(0, 10), (5, 11), (13, 16), (15, 30), (19, 21), (20, 40), (30, 60), (50, 55)]
+    spans = sorted([(a, 0, "email", b, "") for a, b in fixed] + [(a, 4, "secret", b, "") for a, b in more])
+    rows = spark.createDataFrame([(spans,)], "spans array<struct<start:int,rank:int,kind:string,end:int,value:string>>")
+    kept = [(s.start, s.end) for s in rows.select(personal._without_overlaps("spans")).first()[0] if kinds[s.kind]]
+    assert kept == [(a, b) for a, b in more if not any(a < d and c < b for c, d in fixed)]
+
+
+def test_words_with_one_hash_keep_their_own_ids():
+    # Two words made up to have the same hash.
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    two = one.translate(str.maketrans("ab", "ba"))
+    texts = [f"x {one} y", two, f"{two} {one}", None, "plain words"]
+    column = pa.array(texts)
+    assert len(set(words.split_words(column).hashes[[1, 3]])) == 1
+    exact = Tokenizer.from_file(TOKENIZER)
+    ids = [[*exact.encode(t or "", add_special_tokens=False).ids, packing.END_OF_TEXT] for t in texts]
+    tokenizer = packing.WordTokenizer(TOKENIZER)
+    assert [x.tolist() for x in tokenizer.encode(column)] == ids
+    assert [x.tolist() for x in tokenizer.encode(column.take(pa.array([1, 0, 4])))] == [ids[1], ids[0], ids[4]]
+
+
 def test_estimated_labelers():
     belief = personal.estimate([((1, 1, None), 90), ((0, 0, 1), 80), ((1, None, 0), 10)])
     assert belief[1, 1, None] > 0.9 > 0.1 > belief[0, 0, 1]
