@@ -35,6 +35,9 @@ SHARD_BYTES = 8_000_000
 BLOCK = 128
 # Characters of query text that are searched for in one pass over the index.
 QUERY_CHARS = 20_000_000
+# Parquet checks the size of what it buffers only every 100 rows, and readers decode a row group at once; with a shard
+# in each row group a task holds one of them, however many its part of the input has.
+ROW_GROUPS = {"parquet.block.row.count.limit": "1"}
 
 # Terms are runs of ASCII letters and digits and of all other characters beyond ASCII.
 _in_term = np.zeros(256, bool)
@@ -307,7 +310,7 @@ def search(index: DataFrame, items: DataFrame, item: str = "item_id", text: str
 
 def best_documents(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", k: int = 50) -> DataFrame:
     """The ``k`` best of all ``docs`` for each item, as :func:`search` returns them, through an index made for this purpose."""
-    index, folder = work_table(index_documents(docs, key, text), "search-index")
+    index, folder = work_table(index_documents(docs, key, text), "search-index", **ROW_GROUPS)
     try:
         return search(index, items, item, text, k).withColumnRenamed("key", key)
     finally:

@@ -92,3 +92,26 @@ def test_no_documents_and_no_items(spark):
     items = spark.createDataFrame([(1, "a")], "item_id bigint, text string")
     assert search.best_documents(docs, items).count() == 0
     assert search.best_documents(spark.createDataFrame([(1, "a")], "doc_id bigint, text string"), items.limit(0)).count() == 0
+
+
+def test_each_shard_of_the_index_is_a_row_group(spark, rows, monkeypatch):
+    """A task that writes or reads many shards holds one of them at a time."""
+    import pyarrow.dataset as ds
+
+    groups = []
+
+    def look(session, path):
+        for part in ds.dataset(path.removeprefix("file:"), format="parquet").get_fragments():
+            groups.extend(g.num_rows for g in part.row_groups)
+        remove(session, path)
+
+    remove = search.remove_work_table
+    monkeypatch.setattr(search, "remove_work_table", look)
+    monkeypatch.setattr(search, "SHARD_BYTES", 2_000)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    try:
+        search.best_documents(docs, spark.createDataFrame([(1, "w1")], "item_id bigint, text string"))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(groups) > 10 and set(groups) == {1}
