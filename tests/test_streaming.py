@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fxmart.plans.staging import stage_transactions
 from fxmart.plans.warehouse import Warehouse, shared_work_dir
 from fxmart.schemas import MART, RATES, REJECTS, TRANSACTIONS, TRANSACTIONS_SCHEMA
-from fxmart.streaming.extract_files import EXTRACT_LINES, ingest_batch, logical_name
+from fxmart.streaming.extract_files import EXTRACT_LINES, ingest_batch, logical_name, unrecorded_lines
 from fxmart.streaming.staging_stream import read_transaction_stream, refresh_batch, stage_batch, start_staging_stream
 
 
@@ -97,3 +97,14 @@ def test_replay_stages_extract_lines_recorded_before_a_stop(spark):
         ingest_batch(wh, lines)
         assert [r.raw_line for r in wh.read(REJECTS).collect()] == ["not a transaction"]
         assert wh.read(EXTRACT_LINES).count() == 1
+
+
+def test_recorded_lines_are_not_gathered_for_a_broadcast(spark, capsys):
+    wh = Warehouse.scratch(spark)
+    # Made-up lines of one file, the first of them recorded before.
+    lines = spark.createDataFrame([("transactions/2022-10-01/a.csv", None, x) for x in ("one", "two")], "file_name string, line_no bigint, line string")
+    ingest_batch(wh, lines.where("line = 'one'"))
+    new = unrecorded_lines(wh, lines.selectExpr("*", "DATE'2022-10-01' AS day"), [dt.date(2022, 10, 1)])
+    assert [r.line for r in new.collect()] == ["two"]
+    new.explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
