@@ -74,7 +74,8 @@ class LoadPlan:
     ``staged`` and ``rejects`` are in stored-table layout; ``days`` are the
     days to replace; ``refused`` maps days the load refuses to a reason and
     are neither in ``days`` nor written.  ``work_path`` is the work table
-    the frames read; :meth:`release` removes it.
+    the frames read; :meth:`release` removes it.  ``by_day`` says that the
+    staged rows of a day already lie together.
     """
 
     source_table: str
@@ -85,6 +86,7 @@ class LoadPlan:
     reject_days: set[dt.date]
     refused: dict[dt.date, str] = field(default_factory=dict)
     work_path: str | None = None
+    by_day: bool = False
 
     def release(self) -> None:
         """Remove the plan's work table; ``staged`` and ``rejects`` can no longer be read."""
@@ -97,7 +99,7 @@ class LoadPlan:
         if not self.days:
             return
         spec = TRANSACTIONS if self.source_table == TRANSACTIONS_SOURCE else RATES
-        wh.replace_days(spec, self.staged, self.days, written_days=self.staged_days)
+        wh.replace_days(spec, self.staged, self.days, written_days=self.staged_days, by_day=self.by_day)
         if spec is RATES:
             wh.write_time_ordered_copy(self.staged, self.days)
         wh.replace_days(
@@ -122,19 +124,21 @@ def plan_transaction_load(source: DataFrame, days: Iterable[dt.date | str]) -> L
     Distinct source rows of the days are staged when valid (UUID operation
     id, lower-cased; required values present; texts within their byte
     limits) and rejected with the first broken rule otherwise.  Rows that
-    share only a key all stay.
+    share only a key all stay.  One shuffle by time brings equal rows together
+    and the rows of a day too, so that writing the days needs no other.
     """
     days = _days(days)
     if not days:
         empty = source.limit(0)
         return LoadPlan(TRANSACTIONS_SOURCE, [], empty, empty, set(), set())
-    classified, path = work_table(classify_transactions(_restrict(source, "transaction_dt", days)), "load-transactions")
+    in_time = _restrict(source, "transaction_dt", days).repartitionByRange("transaction_dt", "operation_id")
+    classified, path = work_table(classify_transactions(in_time), "load-transactions")
     valid_days, reject_days = _day_counts(classified, "day", F.col("reason").isNull())
     staged = classified.where(F.col("reason").isNull()).select(*staged_transaction_columns(), source_spelling(), "day")
     rejects = _reject_rows(
         classified.where(F.col("reason").isNotNull()), format_line(TRANSACTION_LINES), TRANSACTIONS_SOURCE
     )
-    return LoadPlan(TRANSACTIONS_SOURCE, days, staged, rejects, valid_days, reject_days, work_path=path)
+    return LoadPlan(TRANSACTIONS_SOURCE, days, staged, rejects, valid_days, reject_days, work_path=path, by_day=True)
 
 
 def rate_key_conflicts(valid_rates: DataFrame) -> DataFrame:

@@ -132,3 +132,27 @@ def test_load_checks_read_two_columns_of_the_work_table(spark):
         assert "IsNull(reason)" in staged
     finally:
         plan.release()
+
+
+def test_a_load_puts_the_rows_of_a_day_together(spark):
+    """The files of the work table follow each other in time, so that its days are written without another shuffle."""
+    keep = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        # Made-up rows over four days, each twice.
+        ids = spark.range(400).union(spark.range(400))
+        rows = ids.selectExpr(
+            "format_string('00000000-0000-4000-8000-%012d', id) AS operation_id", "id AS account_number_from", "1L AS account_number_to",
+            "420L AS currency_code", "'x' AS country", "'done' AS status", "'transfer' AS transaction_type", "5L AS amount",
+            "TIMESTAMP_NTZ'2022-10-01 00:00:00' + make_dt_interval(id % 4, 0, id % 60) AS transaction_dt",
+        )
+        plan = staging.plan_transaction_load(rows, [f"2022-10-0{d}" for d in range(1, 5)])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", keep)
+    try:
+        files = plan.staged.groupBy(F.col("_metadata.file_name")).agg(F.min("transaction_dt").alias("a"), F.max("transaction_dt").alias("b"), F.count("*").alias("n"))
+        found = sorted((r.a, r.b, r.n) for r in files.collect())
+        assert len(found) > 1 and sum(n for _, _, n in found) == 400
+        assert all(earlier[1] <= later[0] for earlier, later in zip(found, found[1:]))
+    finally:
+        plan.release()
