@@ -6,7 +6,8 @@ micro-batch is classified with the batch staging rules and merged into the
 day partitions it touches: rows already staged (or already quarantined) are
 removed with an anti-join against those partitions, and only the remainder
 is appended.  Rows are compared as the source spells them, so two that differ
-only in the capitals of their operation id are both staged, as in a batch load.  Because the merge is idempotent, a micro-batch replayed after
+only in the capitals of their operation id are both staged, as in a batch load.
+Only digests of the stored rows are shuffled for this.  Because the merge is idempotent, a micro-batch replayed after
 a failure or restart adds nothing twice, and no watermark is needed: no late
 row is ever dropped.  The mart is refreshed for every day a batch holds valid
 rows of, staged before or not, so a replay also finishes a batch that stopped
@@ -18,12 +19,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fxmart.operators.metrics import global_metrics
-from fxmart.operators.quality import classify_transactions, source_spelling, staged_transaction_columns
+from fxmart.operators.quality import classify_transaction_rows, source_spelling, staged_transaction_columns
 from fxmart.plans.mart import merge_into_mart
 from fxmart.plans.staging import TRANSACTIONS_SOURCE, _day_counts, _reject_rows
 from fxmart.plans.warehouse import Warehouse
@@ -31,42 +32,43 @@ from fxmart.schemas import BASE_CURRENCY, REJECTS, TRANSACTIONS, TRANSACTIONS_SC
 from fxmart.sources.delimited import TRANSACTION_LINES, format_line
 
 
-def read_transaction_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 16) -> DataFrame:
+def read_transaction_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Source transaction files of ``folder`` as a stream, oldest files first, with the declared schema.
 
-    Each micro-batch pays a few jobs of fixed cost, so a batch takes up to
-    ``max_files_per_trigger`` files; results do not depend on the batch size.
+    Each micro-batch is compared with all that is staged of its days, so a
+    batch takes every file that waits, or ``max_files_per_trigger`` if given;
+    results do not depend on the batch size.
     """
-    return (
-        spark.readStream.schema(TRANSACTIONS_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(TRANSACTIONS_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
+
+
+def row_digest() -> Column:
+    """128 bits of a SHA-256 hash over all columns of a source row, written as an extract line."""
+    return F.unhex(F.substring(F.sha2(format_line(TRANSACTION_LINES), 256), 1, 32))
 
 
 def stage_batch(wh: Warehouse, batch: DataFrame) -> list[dt.date]:
     """Merge one batch of source rows into staging and rejects; returns the days of its valid rows, new or not."""
-    classified = classify_transactions(batch).persist()
+    classified = classify_transaction_rows(batch.select(*TRANSACTIONS.columns))
+    valid_days, reject_days = _day_counts(classified, "day", F.col("reason").isNull())
+    days = sorted(valid_days | reject_days)
+    if not days:
+        return []
+    existing = wh.read_as_loaded(TRANSACTIONS).where(F.col("day").isin(days)).withColumn(
+        "operation_id", F.coalesce("source_operation_id", "operation_id")
+    )
+    # One shuffle by digest serves both to drop repeats within the batch and to meet the staged rows.
+    once = classified.withColumn("digest", row_digest()).repartition("digest").distinct()
+    staged = existing.select(row_digest().alias("staged digest")).hint("merge")
+    fresh = once.join(staged, F.col("reason").isNull() & (F.col("digest") == F.col("staged digest")), "left_anti").persist()
     try:
-        valid_days, reject_days = _day_counts(classified, "day", F.col("reason").isNull())
-        days = sorted(valid_days | reject_days)
-        if not days:
-            return []
-        valid = classified.where(F.col("reason").isNull())
-        existing = wh.read_as_loaded(TRANSACTIONS).where(F.col("day").isin(days)).withColumn(
-            "operation_id", F.coalesce("source_operation_id", "operation_id")
-        )
-        new_rows = (
-            valid.join(existing, [*TRANSACTIONS.columns, "day"], "left_anti")
-            .select(*staged_transaction_columns(), source_spelling(), "day")
-            .persist()
-        )
+        new_rows = fresh.where(F.col("reason").isNull()).select(*staged_transaction_columns(), source_spelling(), "day")
         gained = sorted(r[0] for r in new_rows.select("day").distinct().collect())
-        if gained:
-            wh.append(TRANSACTIONS, new_rows, n_partitions=len(gained))
-        new_rows.unpersist()
         rejects = _reject_rows(
-            classified.where(F.col("reason").isNotNull()), format_line(TRANSACTION_LINES), TRANSACTIONS_SOURCE
+            fresh.where(F.col("reason").isNotNull()), format_line(TRANSACTION_LINES), TRANSACTIONS_SOURCE
         ).distinct()
         old_rejects = wh.read(REJECTS).where(
             (F.col("source_table") == TRANSACTIONS_SOURCE) & F.col("load_day").isin(days)
@@ -74,9 +76,12 @@ def stage_batch(wh: Warehouse, batch: DataFrame) -> list[dt.date]:
         new_rejects = rejects.join(old_rejects, ["raw_line", "source_table", "load_day"], "left_anti")
         if new_rejects.take(1):
             wh.append(REJECTS, new_rejects, n_partitions=len(days))
+        # Last, as Spark drops kept rows that were computed from a table once that table grows.
+        if gained:
+            wh.append(TRANSACTIONS, new_rows, n_partitions=len(gained))
         return sorted(valid_days)
     finally:
-        classified.unpersist()
+        fresh.unpersist()
 
 
 def start_staging_stream(

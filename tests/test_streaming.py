@@ -108,3 +108,14 @@ def test_recorded_lines_are_not_gathered_for_a_broadcast(spark, capsys):
     assert [r.line for r in new.collect()] == ["two"]
     new.explain()
     assert "BroadcastExchange" not in capsys.readouterr().out
+
+
+def test_all_waiting_files_are_one_batch(spark):
+    """Each batch is compared with the stored days, so the number of batches must not grow with the files."""
+    root = os.path.join(shared_work_dir(spark), f"waiting-{uuid.uuid4().hex[:8]}")
+    spark.createDataFrame([row(n, 1) for n in range(1, 21)], TRANSACTIONS_SCHEMA).repartition(20).write.parquet(root + "/in")
+    wh = Warehouse.scratch(spark)
+    q = start_staging_stream(read_transaction_stream(spark, root + "/in"), wh, root + "/checkpoint")
+    q.awaitTermination()
+    assert len({p["batchId"] for p in q.recentProgress if p["numInputRows"]}) == 1
+    assert wh.read(TRANSACTIONS).count() == 20
