@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fxmart.llm.words import Words, pieces, run_hashes, split_words
-from fxmart.plans.warehouse import work_table
+from fxmart.plans.warehouse import remove_work_table, work_table
 
 # Words are counted by this many hash values, which bounds the table that every task holds.
 RARITY_BITS = 17
@@ -215,14 +215,18 @@ def with_first_lines(docs: DataFrame, key: str, text: str, least: float = 0.8, n
     once = sketches.groupBy("line").agg(F.min(F.struct("doc", "number")).alias("first"), *same)
     lines, _ = work_table(once.withColumn("early", _rough_order(once, "first.doc.key")), "lines")
 
-    pairs, _ = work_table(_candidates(lines, least), "line-pairs")
+    # Of the tables on the way only the lines that repeat others outlast this, so that the disk holds no more than one step needs.
+    pairs, pairs_path = work_table(_candidates(lines, least), "line-pairs")
     paired = pairs.select(F.explode(F.array("a", "b")).alias("line"))
-    wanted, _ = work_table(lines.select("line", "first").join(paired.distinct(), "line", "left_semi"), "paired-lines")
-    sets, _ = work_table(_sets(texts, wanted, levels), "line-sets")
-    repeated, _ = work_table(_later(pairs, sets, least), "repeated-lines")
-    later = repeated.union(_later(_followers(pairs, repeated, least), sets, least))
-
-    stay = lines.select("line", "first").join(later.distinct(), "line", "left_anti")
+    wanted, wanted_path = work_table(lines.select("line", "first").join(paired.distinct(), "line", "left_semi"), "paired-lines")
+    sets, sets_path = work_table(_sets(texts, wanted, levels), "line-sets")
+    remove_work_table(docs.sparkSession, wanted_path)
+    repeated, repeated_path = work_table(_later(pairs, sets, least), "repeated-lines")
+    later, _ = work_table(repeated.union(_later(_followers(pairs, repeated, least), sets, least)).distinct(), "later-lines")
+    for path in (pairs_path, sets_path, repeated_path):
+        remove_work_table(docs.sparkSession, path)
+
+    stay = lines.select("line", "first").join(later, "line", "left_anti")
     stay = stay.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list("first.number").alias("lines of doc"))
     whole = docs.withColumn("doc of line", F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("hash")))
     joined = whole.join(stay.withColumnRenamed("doc", "doc of line"), "doc of line", "left")
