@@ -8,11 +8,20 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from fxmart.operators.quality import classify_transaction_rows
 from fxmart.plans.staging import stage_transactions
 from fxmart.plans.warehouse import Warehouse, shared_work_dir
 from fxmart.schemas import MART, RATES, REJECTS, TRANSACTIONS, TRANSACTIONS_SCHEMA
 from fxmart.streaming.extract_files import EXTRACT_LINES, ingest_batch, logical_name, unrecorded_lines
-from fxmart.streaming.staging_stream import read_transaction_stream, refresh_batch, stage_batch, start_staging_stream
+from fxmart.streaming.staging_stream import (
+    PIECE_ROWS,
+    day_piece,
+    read_transaction_stream,
+    refresh_batch,
+    stage_batch,
+    start_staging_stream,
+    unstaged,
+)
 
 
 def row(n, day, amount=5, op=None):
@@ -119,3 +128,16 @@ def test_all_waiting_files_are_one_batch(spark):
     q.awaitTermination()
     assert len({p["batchId"] for p in q.recentProgress if p["numInputRows"]}) == 1
     assert wh.read(TRANSACTIONS).count() == 20
+
+
+def test_rows_of_a_batch_are_shuffled_once(spark, capsys):
+    wh = Warehouse.scratch(spark)
+    # Made-up rows, some staged before and one twice in the batch; a day of more than two rows is cut into pieces.
+    batch = spark.createDataFrame([row(n, 1 + n % 2) for n in (*range(1, 10), 9)], TRANSACTIONS_SCHEMA)
+    stage_batch(wh, batch.where("account_number_from < 4"))
+    staged = wh.read_as_loaded(TRANSACTIONS)
+    for rows_per_day in ({}, {dt.date(2022, 10, 1): 3 * PIECE_ROWS}):
+        fresh = unstaged(classify_transaction_rows(batch), staged, day_piece(rows_per_day))
+        assert sorted(r.account_number_from for r in fresh.collect()) == list(range(4, 10))
+        fresh.explain()
+        assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("Exchange ") == 1
