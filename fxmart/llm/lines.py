@@ -15,7 +15,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +26,9 @@ RARITY_BITS = 17
 BUCKET = np.uint64((1 << RARITY_BITS) - 1)
 # Bits of the filter that narrows the lines whose sets are compared.
 FILTER_SIZE = 1 << 22
+# Lines of words, and pairs of them, that are compared at once: bounds the memory of a task.
+WORD_ROWS = 100_000
+PAIRS = 1_000_000
 
 
 def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -119,6 +121,69 @@ def _may_be_similar(a: Callable[[str], Column], b: Callable[[str], Column], leas
     return (a("line") != b("line")) & alike & (possible >= shared) & (differing <= m + n - 2 * shared)
 
 
+def _near(rows: dict[str, np.ndarray], i: np.ndarray, j: np.ndarray, least: float) -> np.ndarray:
+    """Which pairs of rows ``i``, ``j`` may be similar, by the rules of :func:`_may_be_similar`; cheap ones go first."""
+    kept = np.flatnonzero(rows["line"][i] != rows["line"][j])
+    i, j = i[kept], j[kept]
+    m, n, p, q = rows["size"][i], rows["size"][j], rows["place"][i], rows["place"][j]
+    shared = np.ceil(least / (1 + least) * (m + n) - 1e-9)
+    alike = np.minimum(m, n) >= least * np.maximum(m, n) - 1e-9
+    hit = np.flatnonzero(alike & (np.minimum(p, q) + np.minimum(m - p, n - q) >= shared))
+    i, j = i[hit], j[hit]
+    differing = sum(np.bitwise_count((rows[c][i] ^ rows[c][j]).view(np.uint64)).astype(np.int64) for c in ("low", "high"))
+    return kept[hit[differing <= (m + n - 2 * shared)[hit]]]
+
+
+def _whole_words(batches: Iterator[pa.RecordBatch], least_rows: int) -> Iterator[dict[str, np.ndarray]]:
+    """The columns of rows sorted by ``word``, at least so many rows at once and never part of a word's rows."""
+    held, n = [], 0
+    for b in batches:
+        if not b.num_rows:
+            continue
+        rows = {c: b.column(c).to_numpy() for c in b.schema.names}
+        # The last word of a batch may go on in the next one.
+        last = int(np.searchsorted(rows["word"], rows["word"][-1]))
+        ends = last > 0 or (n > 0 and held[-1]["word"][-1] != rows["word"][0])
+        if ends and n + last >= least_rows:
+            held.append({c: v[:last] for c, v in rows.items()})
+            yield {c: np.concatenate([h[c] for h in held]) for c in rows}
+            held, n = [], 0
+            rows = {c: v[last:] for c, v in rows.items()}
+        held.append(rows)
+        n += len(rows["word"])
+    if held:
+        yield {c: np.concatenate([h[c] for h in held]) for c in held[0]}
+
+
+def _word_pairs(rows: dict[str, np.ndarray], least: float) -> Iterator[pa.RecordBatch]:
+    """The pairs that :func:`_candidates` looks for, among rows sorted by word that hold all lines of their words."""
+    new = np.r_[True, rows["word"][1:] != rows["word"][:-1]]
+    start = np.flatnonzero(new)
+    size = np.diff(np.r_[start, len(new)])
+    several = np.repeat(size > 1, size)
+    rows = {c: v[several] for c, v in rows.items()}
+    size = size[size > 1]
+    start = np.cumsum(size) - size
+    group = np.repeat(np.arange(len(size)), size)
+    leader = np.lexsort((rows["line"], rows["early"], group))[start][group]
+    follows = np.zeros(len(group), bool)
+    follows[_near(rows, leader, np.arange(len(group)), least)] = True
+    left = np.flatnonzero(~follows)
+    # Each of them meets its whole word, some PAIRS at a time.
+    part = np.cumsum(size[group[left]]) // PAIRS
+    for one in np.split(left, np.flatnonzero(np.diff(part)) + 1):
+        n = size[group[one]]
+        i = np.repeat(one, n)
+        j = np.arange(len(i)) + np.repeat(start[group[one]] - (np.cumsum(n) - n), n)
+        once = follows[j] | (rows["line"][i] < rows["line"][j])
+        i, j = i[once], j[once]
+        near = _near(rows, i, j, least)
+        i, j = i[near], j[near]
+        leads = (rows["line"][leader[i]] == rows["line"][i]) & follows[j]
+        columns = [rows["line"][i], rows["line"][j], leads, *[rows[c][j] for c in ("size", "low", "high")]]
+        yield pa.record_batch([pa.array(c) for c in columns], names=["a", "b", "leads", "size", "low", "high"])
+
+
 def _candidates(lines: DataFrame, least: float) -> DataFrame:
     """Pairs of lines ``a``, ``b`` that share a rare word and may be similar enough, but for followers of one leader.
 
@@ -126,18 +191,16 @@ def _candidates(lines: DataFrame, least: float) -> DataFrame:
     follow it, which pairs with ``leads`` say.  Two followers are not paired,
     so a large group of near copies gives a pair per line and not per two lines.
     """
-    place = lines.select("line", "early", "size", "low", "high", F.posexplode("rarest").alias("place", "word"))
-    leader = F.min(F.struct("early", "line", "size", "low", "high", "place")).over(W.partitionBy("word"))
-    words = place.withColumn("leader", leader)
-    words = words.withColumn("follows", _may_be_similar(lambda c: F.col("leader")[c], F.col, least))
-    # Both sides read one shuffle of the words, as what tells them apart is known only after it.
-    columns = ("line", "size", "low", "high", "place", "follows")
-    left = words.where(~F.col("follows")).select("word", *[F.col(c).alias(f"a {c}") for c in columns], (F.col("leader.line") == F.col("line")).alias("first"))
-    right = words.select("word", *[F.col(c).alias(f"b {c}") for c in columns])
-    near = _may_be_similar(lambda c: F.col(f"a {c}"), lambda c: F.col(f"b {c}"), least)
-    met = left.join(right, "word").where((F.col("b follows") | (F.col("a line") < F.col("b line"))) & near)
-    leads = (F.col("first") & F.col("b follows")).alias("leads")
-    pairs = met.select(F.col("a line").alias("a"), F.col("b line").alias("b"), leads, *[F.col(f"b {c}").alias(c) for c in ("size", "low", "high")])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_words(batches, WORD_ROWS):
+            yield from _word_pairs(rows, least)
+
+    # A missing key comes first.
+    early = F.coalesce("early", F.lit(-(2**63))).alias("early")
+    place = lines.select("line", early, "size", "low", "high", F.posexplode("rarest").alias("place", "word"))
+    words = place.repartition("word").sortWithinPartitions("word")
+    pairs = words.mapInArrow(run, "a bigint, b bigint, leads boolean, size int, low bigint, high bigint")
     return pairs.groupBy("a", "b").agg(F.bool_or("leads").alias("leads"), *[F.first(c).alias(c) for c in ("size", "low", "high")])
 
 

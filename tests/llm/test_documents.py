@@ -260,6 +260,21 @@ def test_groups_of_similar_lines(spark, least):
     assert {int(x.doc_id[1:]): x.text for x in lines.remove_repeated_lines(named, least=least).collect()} == expected
 
 
+def test_lines_of_a_word_meet_whole_in_one_pass(spark, capsys):
+    words = [1, 1, 2, 2, 2, 2, 2, 3, 4, 4, 5]
+    for size in range(1, 12):
+        batches = [pa.record_batch([pa.array(words[i : i + size], pa.int32())], names=["word"]) for i in range(0, 11, size)]
+        parts = [p["word"].tolist() for p in lines._whole_words(iter(batches), 2)]
+        assert sum(parts, []) == words and all(a[-1] != b[0] for a, b in zip(parts, parts[1:]))
+    kind = "line bigint, early bigint, size int, low bigint, high bigint, rarest array<int>"
+    # Made-up lines: 1 leads 2 and 3, which do not pair; 4 is too long to be similar; 5 shares no word.
+    rows = [(1, None, 5, 0, 0, [7, 8]), (2, 1, 5, 0, -1 << 63, [7]), (3, 2, 5, 1, 0, [7]), (4, 3, 50, 0, 0, [7]), (5, 4, 5, 0, 0, [9])]
+    found = lines._candidates(spark.createDataFrame(rows, kind), 0.6)
+    assert {(r.a, r.b, r.leads) for r in found.collect()} == {(1, 2, True), (1, 3, True)}
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_repeated_lines(docs, texts):
     seen, expected = [], {}
     for i, text in texts.items():
