@@ -11,6 +11,7 @@ earliest one, and with the rest of the group only if it does not repeat that.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ FILTER_SIZE = 1 << 22
 # Lines of words, and pairs of them, that are compared at once: bounds the memory of a task.
 WORD_ROWS = 100_000
 PAIRS = 1_000_000
+# Lines are shuffled once for each of their rare words, a part of the words after the other: bounds the disk that this takes.
+WORD_PARTS = 3
 
 
 def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -158,38 +161,52 @@ def _whole_words(batches: Iterator[pa.RecordBatch], least_rows: int) -> Iterator
 def _word_pairs(rows: dict[str, np.ndarray], least: float) -> Iterator[pa.RecordBatch]:
     """The pairs that :func:`_candidates` looks for, among rows sorted by word that hold all lines of their words."""
     new = np.r_[True, rows["word"][1:] != rows["word"][:-1]]
-    start = np.flatnonzero(new)
-    size = np.diff(np.r_[start, len(new)])
-    several = np.repeat(size > 1, size)
+    count = np.diff(np.r_[np.flatnonzero(new), len(new)])
+    several = np.repeat(count > 1, count)
+    count = count[count > 1]
+    if not len(count):
+        return
+    group = np.repeat(np.arange(len(count)), count)
     rows = {c: v[several] for c, v in rows.items()}
-    size = size[size > 1]
-    start = np.cumsum(size) - size
-    group = np.repeat(np.arange(len(size)), size)
-    leader = np.lexsort((rows["line"], rows["early"], group))[start][group]
+    # The lines of a word stand by size, so that those of a fitting size stand together.
+    order = np.lexsort((rows["line"], rows["size"], group))
+    rows = {c: v[order] for c, v in rows.items()}
+    start = np.cumsum(count) - count
+    earliest = rows["early"] == np.minimum.reduceat(rows["early"], start)[group]
+    line = np.where(earliest, rows["line"], np.iinfo(np.int64).max)
+    earliest = np.flatnonzero(earliest & (line == np.minimum.reduceat(line, start)[group]))
+    leader = earliest[np.searchsorted(group[earliest], np.arange(len(count)))][group]
     follows = np.zeros(len(group), bool)
     follows[_near(rows, leader, np.arange(len(group)), least)] = True
-    left = np.flatnonzero(~follows)
-    # Each of them meets its whole word, some PAIRS at a time.
-    part = np.cumsum(size[group[left]]) // PAIRS
-    for one in np.split(left, np.flatnonzero(np.diff(part)) + 1):
-        n = size[group[one]]
-        i = np.repeat(one, n)
-        j = np.arange(len(i)) + np.repeat(start[group[one]] - (np.cumsum(n) - n), n)
-        once = follows[j] | (rows["line"][i] < rows["line"][j])
-        i, j = i[once], j[once]
-        near = _near(rows, i, j, least)
-        i, j = i[near], j[near]
-        leads = (rows["line"][leader[i]] == rows["line"][i]) & follows[j]
-        columns = [rows["line"][i], rows["line"][j], leads, *[rows[c][j] for c in ("size", "low", "high")]]
-        yield pa.record_batch([pa.array(c) for c in columns], names=["a", "b", "leads", "size", "low", "high"])
-
-
-def _candidates(lines: DataFrame, least: float) -> DataFrame:
+    left, led = np.flatnonzero(~follows), np.flatnonzero(follows)
+    place = group << 32 | rows["size"]
+    smallest = group[left] << 32 | np.ceil(least * rows["size"][left] - 1e-6).astype(np.int64)
+    largest = group[left] << 32 | np.floor(rows["size"][left] / least + 1e-6).astype(np.int64)
+    # Each line left meets the followers of its word and the lines left after it, some PAIRS at a time.
+    for others, first in ((led, np.searchsorted(place[led], smallest)), (left, np.arange(1, len(left) + 1))):
+        n = np.searchsorted(place[others], largest, side="right") - first
+        part = np.cumsum(n) // PAIRS
+        for one in np.split(np.arange(len(left)), np.flatnonzero(np.diff(part)) + 1):
+            i = np.repeat(left[one], n[one])
+            j = others[np.arange(len(i)) + np.repeat(first[one] - (np.cumsum(n[one]) - n[one]), n[one])]
+            near = _near(rows, i, j, least)
+            i, j = i[near], j[near]
+            leads = (rows["line"][leader[i]] == rows["line"][i]) & follows[j]
+            columns = [rows["line"][i], rows["line"][j], leads, *[rows[c][j] for c in ("size", "low", "high")]]
+            yield pa.record_batch([pa.array(c) for c in columns], names=["a", "b", "leads", "size", "low", "high"])
+
+
+def _once(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("a", "b").agg(F.bool_or("leads").alias("leads"), *[F.first(c).alias(c) for c in ("size", "low", "high")])
+
+
+def _candidates(lines: DataFrame, least: float, part: int = 0, parts: int = 1) -> DataFrame:
     """Pairs of lines ``a``, ``b`` that share a rare word and may be similar enough, but for followers of one leader.
 
     The leader of a word is its earliest line; lines that may be similar to it
     follow it, which pairs with ``leads`` say.  Two followers are not paired,
     so a large group of near copies gives a pair per line and not per two lines.
+    Only one ``part`` of the words, of so many ``parts``, is looked at.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,9 +216,8 @@ def _candidates(lines: DataFrame, least: float) -> DataFrame:
     # A missing key comes first.
     early = F.coalesce("early", F.lit(-(2**63))).alias("early")
     place = lines.select("line", early, "size", "low", "high", F.posexplode("rarest").alias("place", "word"))
-    words = place.repartition("word").sortWithinPartitions("word")
-    pairs = words.mapInArrow(run, "a bigint, b bigint, leads boolean, size int, low bigint, high bigint")
-    return pairs.groupBy("a", "b").agg(F.bool_or("leads").alias("leads"), *[F.first(c).alias(c) for c in ("size", "low", "high")])
+    words = place.where(F.pmod("word", F.lit(parts)) == part).repartition("word").sortWithinPartitions("word")
+    return _once(words.mapInArrow(run, "a bigint, b bigint, leads boolean, size int, low bigint, high bigint"))
 
 
 def _followers(pairs: DataFrame, repeated: DataFrame, least: float) -> DataFrame:
@@ -279,7 +295,10 @@ def with_first_lines(docs: DataFrame, key: str, text: str, least: float = 0.8, n
     lines, _ = work_table(once.withColumn("early", _rough_order(once, "first.doc.key")), "lines")
 
     # Of the tables on the way only the lines that repeat others outlast this, so that the disk holds no more than one step needs.
-    pairs, pairs_path = work_table(_candidates(lines, least), "line-pairs")
+    found = [work_table(_candidates(lines, least, i, WORD_PARTS), "word-pairs") for i in range(WORD_PARTS)]
+    pairs, pairs_path = work_table(_once(reduce(DataFrame.union, [df for df, _ in found])), "line-pairs")
+    for _, path in found:
+        remove_work_table(docs.sparkSession, path)
     paired = pairs.select(F.explode(F.array("a", "b")).alias("line"))
     wanted, wanted_path = work_table(lines.select("line", "first").join(paired.distinct(), "line", "left_semi"), "paired-lines")
     sets, sets_path = work_table(_sets(texts, wanted, levels), "line-sets")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import operator
 import os
 import random
@@ -275,6 +276,31 @@ def test_lines_of_a_word_meet_whole_in_one_pass(spark, capsys):
     assert "Join" not in capsys.readouterr().out
 
 
+def test_pairs_of_lines_by_parts_of_the_words(spark):
+    """Every word belongs to one part, and each pair that some word allows is found, however the sizes lie."""
+    r = random.Random(3)
+    # Made-up lines: few words, so that many lines share each; bitmaps that never or always part two lines.
+    rows = [(i, r.randrange(50), r.randrange(4, 12), 0, r.choice([0, 0, -1]), r.sample(range(-9, 9), 2)) for i in range(200)]
+    kind = "line bigint, early bigint, size int, low bigint, high bigint, rarest array<int>"
+    df = spark.createDataFrame(rows, kind)
+    parts = [{(x.a, x.b): x.leads for x in lines._candidates(df, 0.6, i, 3).collect()} for i in range(3)]
+    whole = {(x.a, x.b): x.leads for x in lines._candidates(df, 0.6).collect()}
+    assert all(parts) and {p: any(x.get(p) for x in parts) for x in parts for p in x} == whole
+
+    def near(x, y, i, j):
+        shared = math.ceil(0.375 * (x[2] + y[2]) - 1e-9)
+        alike = min(x[2], y[2]) >= 0.6 * max(x[2], y[2]) - 1e-9
+        return x != y and alike and min(i, j) + min(x[2] - i, y[2] - j) >= shared and 64 * (x[4] != y[4]) <= x[2] + y[2] - 2 * shared
+
+    expected = set()
+    for word in range(-9, 9):
+        group = [(x, x[5].index(word)) for x in rows if word in x[5]]
+        leader = min(group, key=lambda g: (g[0][1], g[0][0]))
+        follow = {x[0] for x, i in group if near(leader[0], x, leader[1], i)}
+        expected |= {frozenset((x[0], y[0])) for x, i in group for y, j in group if near(x, y, i, j) and not {x[0], y[0]} <= follow}
+    assert {frozenset(p) for p in whole} == expected
+
+
 def test_repeated_lines(docs, texts):
     seen, expected = [], {}
     for i, text in texts.items():

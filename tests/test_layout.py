@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import glob
+import time
+
 from pyspark.sql import functions as F
 
 from fxmart import queries
 from fxmart.plans import layout
-from fxmart.plans.warehouse import Warehouse
+from fxmart.plans.warehouse import SHUFFLE_CLEANUP, Warehouse, work_table
 from tests.conftest import data_dir
 
 
@@ -55,3 +58,21 @@ def test_bucketed_write_makes_files_per_bucket_not_per_task(spark):
         per_bucket.setdefault(r.bucket, set()).add(r.f)
     assert set(per_bucket) <= set(range(4)) and all(len(v) <= 2 for v in per_bucket.values())
     assert out.count() == staged.count()
+
+
+def test_work_table_leaves_no_shuffle_files(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffled():
+        return {f for d in folders for f in glob.glob(f"{d}/*/shuffle_*.data")}
+
+    before, setting = shuffled(), spark.conf.get(SHUFFLE_CLEANUP, None)
+    rows = spark.range(1000).repartition(4, "id")
+    assert rows.groupBy(F.col("id") % 10).count().count() == 10 and shuffled() - before
+    before = shuffled()
+    table, _ = work_table(rows, "shuffled")
+    end = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffled() - before and table.count() == 1000
+    assert spark.conf.get(SHUFFLE_CLEANUP, None) == setting
