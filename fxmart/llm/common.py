@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxmart.plans.warehouse import shared_work_dir
+from fxmart.plans.warehouse import shared_work_dir, small_batches
 from fxmart.sources.tables import table_path
 
 # White space between words: the space and the control characters tab to carriage return.
@@ -20,7 +20,8 @@ def read_documents(spark: SparkSession, folder: str, name: str = "documents") ->
 def saved(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder, so that later steps and retries see the same rows."""
     shared_work_dir(df.sparkSession)
-    return df.checkpoint()
+    with small_batches(df.sparkSession):
+        return df.checkpoint()
 
 
 def words(text: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fxmart.llm.words import Words, pieces, run_hashes, split_words
-from fxmart.plans.warehouse import remove_work_table, work_table
+from fxmart.plans.warehouse import remove_work_table, small_batches, work_table
 
 # Words are counted by this many hash values, which bounds the table that every task holds.
 RARITY_BITS = 17
@@ -50,7 +50,9 @@ def word_levels(texts: DataFrame) -> np.ndarray:
         yield pa.record_batch([seen, total[seen]], names=["bucket", "n"])
 
     counts = np.zeros(int(BUCKET) + 1, np.int64)
-    for bucket, n in texts.mapInArrow(run, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n")).collect():
+    with small_batches(texts.sparkSession):
+        found = texts.mapInArrow(run, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n")).collect()
+    for bucket, n in found:
         counts[bucket] = n
     return np.minimum(255, 6 * np.log2(counts + 1)).astype(np.uint8)
 

@@ -9,6 +9,7 @@ partitions.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -25,8 +26,10 @@ from fxmart.llm.words import Words, pieces, split_words
 from fxmart.plans.warehouse import work_table
 
 END_OF_TEXT = 1
+# Words encoded at once: what the tokenizer returns for each is far larger than its ids.
+WORDS_AT_ONCE = 2_000
 # Distinct words whose ids a task remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 3_000_000
+REMEMBERED_WORDS = 1_000_000
 # Leftover windows merged by one task.
 LEFT_PER_TASK = 200_000
 
@@ -58,11 +61,15 @@ class WordTokenizer:
     def _learn(self, words: Words, which: np.ndarray, keys: np.ndarray) -> None:
         if len(self.keys) > REMEMBERED_WORDS:
             self._forget()
-        texts = [words.data[s:e].tobytes().decode() for s, e in zip(words.starts[which], words.ends[which])]
-        new = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        lengths = np.array([len(x) for x in new], np.int64)
+        new, lengths = [], []
+        for part in np.split(which, range(WORDS_AT_ONCE, len(which), WORDS_AT_ONCE)):
+            texts = [words.data[s:e].tobytes().decode() for s, e in zip(words.starts[part], words.ends[part])]
+            ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            new.append(np.array([i for x in ids for i in x], np.uint32))
+            lengths += map(len, ids)
+        lengths = np.array(lengths, np.int64)
         at = len(self.ids) + np.cumsum(lengths) - lengths
-        self.ids = np.concatenate([self.ids, np.array([i for x in new for i in x], np.uint32)])
+        self.ids = np.concatenate([self.ids, *new])
         sizes = words.ends[which] - words.starts[which]
         letters_at = len(self.letters) + np.cumsum(sizes) - sizes
         self.letters = np.concatenate([self.letters, words.data[spread(words.starts[which], sizes)]])
@@ -112,6 +119,8 @@ class WordTokenizer:
 @lru_cache(maxsize=1)
 def word_tokenizer(file: str) -> WordTokenizer:
     """The tokenizer of this process, which keeps its words from task to task."""
+    # Tasks already run on all cores; threads of the tokenizer would only add memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(file)
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 _BASE = 0x9E3779B97F4A7C15
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 # Text bytes handled at once: bounds the memory of a task.
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 1_000_000
 
 
 def _power(which: str, n: int) -> np.ndarray:

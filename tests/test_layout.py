@@ -5,11 +5,13 @@ from __future__ import annotations
 import glob
 import time
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fxmart import queries
+from fxmart.llm.common import saved
 from fxmart.plans import layout
-from fxmart.plans.warehouse import SHUFFLE_CLEANUP, Warehouse, work_table
+from fxmart.plans.warehouse import BATCH_SETTING, SHUFFLE_CLEANUP, Warehouse, work_table
 from tests.conftest import data_dir
 
 
@@ -76,3 +78,17 @@ def test_work_table_leaves_no_shuffle_files(spark):
         time.sleep(0.1)
     assert not shuffled() - before and table.count() == 1000
     assert spark.conf.get(SHUFFLE_CLEANUP, None) == setting
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for b in batches:
+            yield pa.record_batch([pa.array([b.num_rows]), pa.array([b.nbytes])], names=["n", "bytes"])
+
+    before = spark.conf.get(BATCH_SETTING)
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    for write in (saved, lambda df: work_table(df, "sizes")[0]):
+        found = write(texts.mapInArrow(sizes, "n bigint, bytes bigint")).collect()
+        assert sum(r.n for r in found) == 3000
+        assert max(r.bytes for r in found) < 3_000_000
+    assert spark.conf.get(BATCH_SETTING) == before
